@@ -54,6 +54,13 @@ def round_half_up(c: str | Column, places: int = 2) -> Column:
     return F.round(_col(c).try_cast(EXACT_DECIMAL), places).cast("double")
 
 
+def exact_product(whole: str | Column, fraction: str | Column, places: int = 2) -> Column:
+    """whole x fraction computed as decimals (exact for the fraction's shortest decimal
+    form) and rounded half up; NULL if either is NULL or the product overflows."""
+    product = F.try_multiply(_col(whole).cast("decimal(20,0)"), _col(fraction).try_cast(EXACT_DECIMAL))
+    return F.round(product, places).cast("double")
+
+
 def _fixed(c: Column, places: int) -> Column:
     return F.round(c.cast(EXACT_DECIMAL), places).cast(f"decimal(38,{places})").cast("string")
 

@@ -10,6 +10,7 @@ only need the schema (required columns, types) scan nothing.  A check that canno
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ from pyspark.sql import types as T
 from formwatch.functions.rounding import fixed_decimal_text, half_up_ratio
 from formwatch.sources.schemas import CHECK_RESULT_COLUMNS, CHECK_RESULT_SCHEMA
 
+log = logging.getLogger(__name__)
+
 PASS, FAIL, WARNING = "PASS", "FAIL", "WARNING"
 ERROR = "ERROR"
 
@@ -220,8 +223,12 @@ def run_checks(df: DataFrame, table: str, checks: list[Check], verdict: str | No
 
 def missing_table_rows(spark: SparkSession, table: str, checks: list[str], error: str) -> DataFrame:
     """FAIL rows for checks on a table that cannot be read."""
-    rows = [(table, name, FAIL, "exists" if name == "table_exists" else None, None,
-             f"Check '{name}' on {table} failed: {error}", ERROR) for name in checks]
+    log.warning("table %s cannot be read: %s", table, error)
+    rows = []
+    for name in checks:
+        expected = "exists" if name == "table_exists" else ""
+        rows.append((table, name, FAIL, expected, None,
+                     f"Check '{name}' on {table} failed: actual NULL, expected {expected}", ERROR))
     return spark.createDataFrame(rows, CHECK_RESULT_SCHEMA)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from formwatch.functions.labels import BEARISH, BULLISH, NEUTRAL, is_buy, is_sell, score_band
 from formwatch.functions.rounding import (EXACT_DECIMAL, exact_sum, half_up_ratio,
                                           mean_half_up_fraction, mean_half_up_whole,
-                                          plain_decimal_text, round_half_up)
+                                          plain_decimal_text, exact_product)
 
 
 def date_range_filter(df: DataFrame, start, end, col: str = "filing_date") -> DataFrame:
@@ -147,7 +147,7 @@ def recent_transactions(trades: DataFrame, k: int = 100, min_score: int = 50) ->
         F.col("insider_name").alias("Insider"),
         F.when(is_buy(), F.lit("BUY")).otherwise(F.lit("SELL")).alias("Signal"),
         F.col("shares").alias("Shares"), F.col("price_per_share").alias("Price"),
-        round_half_up(F.col("shares") * F.col("price_per_share"), 2).alias("Value"),
+        exact_product(F.col("shares"), F.col("price_per_share"), 2).alias("Value"),
         F.col("confidence_score").alias("Confidence"),
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from formwatch.functions.labels import is_buy, is_sell, name_key, sentiment_label, signal_strength
 from formwatch.functions.rounding import (exact_sum, half_up_ratio, mean_half_up_fraction,
                                           mean_half_up_whole, plain_decimal_text,
-                                          round_half_up)
+                                          exact_product)
 from formwatch.params import RunParams
 
 GOLD_VIEW_NAMES = [
@@ -65,7 +65,7 @@ def high_activity_insiders(scoped: DataFrame, min_trades: int = 5) -> DataFrame:
 
 
 def _transaction_value():
-    return round_half_up(F.col("shares") * F.col("price_per_share"), 2)
+    return exact_product(F.col("shares"), F.col("price_per_share"), 2)
 
 
 def scored_transactions(scoped: DataFrame) -> DataFrame:
