@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def holdout_flag(df, columns=TRADE_COLUMNS, folds: int = 5):
 
 
 def _features(df: DataFrame) -> DataFrame:
-    cols = {c: F.coalesce(F.col(c).cast("string"), F.lit("(none)")) for c in CATEGORICAL}
+    cols = {f"{c}_cat": F.coalesce(F.col(c).cast("string"), F.lit("(none)")) for c in CATEGORICAL}
     cols.update({f"{c}_f": F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in NUMERIC})
     cols["price_is_zero"] = (F.coalesce(F.col("price_per_share"), F.lit(-1.0)) == 0).cast("double")
     cols["filing_lag"] = F.coalesce(F.datediff("filing_date", "transaction_date").cast("double"), F.lit(-1.0))
@@ -42,7 +43,7 @@ def _features(df: DataFrame) -> DataFrame:
 
 
 def build_pipeline(seed: int = 7, trees: int = 30, depth: int = 8) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexers = [StringIndexer(inputCol=f"{c}_cat", outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                             outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     label_ix = StringIndexer(inputCol="label", outputCol="label_ix")
@@ -56,10 +57,11 @@ def build_pipeline(seed: int = 7, trees: int = 30, depth: int = 8) -> Pipeline:
 
 def train_and_score(trades: DataFrame, seed: int = 7) -> DataFrame:
     """Fit on four fifths of the labeled trades and score the held-out fifth."""
-    labeled = _features(labeled_trades(trades)).withColumn("__holdout", holdout_flag(trades))
-    train = labeled.where(~F.col("__holdout"))
+    labeled = _features(labeled_trades(trades).withColumn("__holdout", holdout_flag(trades)))
+    train = labeled.where(~F.col("__holdout")).persist(StorageLevel.MEMORY_AND_DISK)
     test = labeled.where(F.col("__holdout"))
-    model = build_pipeline(seed).fit(train)
+    model = build_pipeline(seed).fit(train)  # several passes: indexers, then the forest
+    train.unpersist()
     label_model = next(s for s in model.stages if getattr(s, "getOutputCol", lambda: "")() == "label_ix")
     to_text = IndexToString(inputCol="prediction_ix", outputCol="predicted_label", labels=label_model.labels)
     scored = to_text.transform(model.transform(test))

@@ -23,7 +23,8 @@ from formwatch.sources import sinks
 from formwatch.sources.readers import INPUT_TABLES, read_table, table_preview as preview_rows
 from formwatch.sources.schemas import (HOLDING_SCHEMA, PIPELINE_RUN_SCHEMA, RAW_INSIDER_SCHEMA,
                                        TASK_EVENT_SCHEMA, TRADE_COLUMNS, TRADE_SCHEMA)
-from formwatch.sources.silver import silver_holdings, silver_trades, typed_trades
+from formwatch.sources.silver import (prune_raw_filing_date, silver_holdings, silver_trades,
+                                      typed_trades)
 from formwatch.streaming import streams
 
 DEFAULT = RunParams()
@@ -43,7 +44,8 @@ def holdings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scoped(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
-    return views.scope(trades(spark, base_dir), params)
+    raw = prune_raw_filing_date(read_table(spark, base_dir, "insider_filings"), params.cutoff)
+    return views.scope(silver_trades(raw), params)
 
 
 def sentiment(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
