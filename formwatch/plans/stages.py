@@ -120,18 +120,23 @@ TABLE_KEYS = {
 
 
 def optimize_tables(spark: SparkSession, tables: dict[str, str], root: str,
-                    keys: dict[str, list[str]] = TABLE_KEYS, partitions: int | None = None) -> DataFrame:
+                    keys: dict[str, list[str]] = TABLE_KEYS,
+                    target_bytes: int = layout.DEFAULT_TARGET_BYTES) -> DataFrame:
     """Compact and cluster each table into a new location, then collect statistics.
 
-    Returns table_name, row_count (after the rewrite, from the collected statistics),
-    files_before and files_after."""
+    The statistics collected on each table before the rewrite give its size, which
+    sets the number of output files (about ``target_bytes`` each).  Returns
+    table_name, row_count (after the rewrite, from the collected statistics),
+    files_before, files_after and the new location."""
     rows = []
     for name, path in tables.items():
-        before = layout.file_count(spark, path)
+        before = layout.table_statistics(spark, path, name)
+        files = max(1, -(-(before["size_bytes"] or 0) // target_bytes))
         target = f"{root}/optimized/{name}"
-        layout.rewrite_clustered(spark.read.parquet(path), target, keys[name], partitions)
-        stats = layout.table_statistics(spark, target, name)
-        rows.append((name, stats["row_count"], before, layout.file_count(spark, target), target))
+        layout.rewrite_clustered(spark.read.parquet(path), target, keys[name], files)
+        after = layout.table_statistics(spark, target, name)
+        rows.append((name, after["row_count"], layout.file_count(spark, path),
+                     layout.file_count(spark, target), target))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, files_before int, "
                                        "files_after int, location string")
 
