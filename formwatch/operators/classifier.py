@@ -42,7 +42,7 @@ def _features(df: DataFrame) -> DataFrame:
     return df.withColumns(cols)
 
 
-def build_pipeline(seed: int = 7, trees: int = 30, depth: int = 8) -> Pipeline:
+def build_pipeline(seed: int = 7, trees: int = 20, depth: int = 6) -> Pipeline:
     indexers = [StringIndexer(inputCol=f"{c}_cat", outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                             outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
@@ -58,7 +58,13 @@ def build_pipeline(seed: int = 7, trees: int = 30, depth: int = 8) -> Pipeline:
 def train_and_score(trades: DataFrame, seed: int = 7) -> DataFrame:
     """Fit on four fifths of the labeled trades and score the held-out fifth."""
     labeled = _features(labeled_trades(trades).withColumn("__holdout", holdout_flag(trades)))
-    train = labeled.where(~F.col("__holdout")).persist(StorageLevel.MEMORY_AND_DISK)
+    train = labeled.where(~F.col("__holdout"))
+    # Training makes several passes; keep the features cached and spread over at least
+    # the cluster's default parallelism so every pass uses all executors.
+    parallelism = trades.sparkSession.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() < parallelism:
+        train = train.repartition(parallelism)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     test = labeled.where(F.col("__holdout"))
     model = build_pipeline(seed).fit(train)  # several passes: indexers, then the forest
     train.unpersist()

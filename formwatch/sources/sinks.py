@@ -10,20 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _partitioned_writer(df: DataFrame, mode: str, partition_by: list[str] | None):
+    if not partition_by:
+        return df.write.mode(mode)
+    # Gather each partition value's rows into few tasks (one file per value instead of
+    # one per task and value); adaptive execution splits a value that is too large.
+    return df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
+
+
 def write_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Replace the table's contents.  The target must not be an input of ``df``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _partitioned_writer(df, "overwrite", partition_by).parquet(path)
     return path
 
 
 def write_append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _partitioned_writer(df, "append", partition_by).parquet(path)
     return path
 
 
