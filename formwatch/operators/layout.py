@@ -23,11 +23,16 @@ DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 ZORDER_BITS = 8  # 256 buckets per key
 
 
-def compact(df: DataFrame, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
-    """Rows rebalanced into partitions of about ``target_bytes`` each."""
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes))
-    return df.hint("rebalance")
+def compact(df: DataFrame, files: int | None = None) -> DataFrame:
+    """Rows gathered into ``files`` partitions, or, without a number, rebalanced by
+    adaptive execution into partitions of the session's advisory size
+    (``spark.sql.adaptive.advisoryPartitionSizeInBytes``)."""
+    return df.repartition(files) if files else df.hint("rebalance")
+
+
+def files_for(size_bytes: int | None, target_bytes: int = DEFAULT_TARGET_BYTES) -> int:
+    """Number of files of about ``target_bytes`` for a table of ``size_bytes``."""
+    return max(1, -(-(size_bytes or 0) // target_bytes))
 
 
 def order_key(c: str | Column, dtype: T.DataType) -> Column:

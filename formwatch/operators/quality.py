@@ -211,9 +211,10 @@ def run_checks(df: DataFrame, table: str, checks: list[Check], verdict: str | No
     metrics: dict[str, Column] = {}
     for check in checks:
         metrics.update(check.metrics(df))
-    if not metrics:
-        metrics["__rows"] = F.count(F.lit(1))
-    one = df.agg(*[c.alias(n) for n, c in metrics.items()])
+    if metrics:
+        one = df.agg(*[c.alias(n) for n, c in metrics.items()])
+    else:
+        one = df.sparkSession.range(1)  # schema-only checks: no scan of the table
     rows = F.array(*[check.result(df, table) for check in checks])
     if verdict is not None:
         failed = F.size(F.filter(rows, lambda r: r["status"] != PASS))

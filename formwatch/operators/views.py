@@ -209,30 +209,25 @@ def confidence_score_quantiles(trades: DataFrame, accuracy: int = 10000) -> Data
                                           for i, name in enumerate(["p25", "p50", "p75", "p90"])])
 
 
-def _keyed_names(names: DataFrame, name_col: str) -> DataFrame:
-    """Distinct names with their matching key (the Python NFC step runs once per
-    distinct name, not per fact row)."""
-    return names.select(name_col).distinct().withColumn("company_key", name_key(name_col))
-
-
 def insider_institution_convergence(scoped: DataFrame, holdings: DataFrame, params: RunParams) -> DataFrame:
     """Per company key: recent insider buys, sells and trades beside recent institutional
     holders, mean conviction and market value, for keys present on both sides.
 
-    Both sides are first reduced per raw name (partial aggregation), the key is computed
-    on distinct names only, and the two keyed aggregates are joined."""
-    insider_by_name = scoped.groupBy("company_name").agg(
-        *_side_counts("buys", "sells"), F.count(F.lit(1)).alias("trades"))
-    insider = (insider_by_name.join(_keyed_names(insider_by_name, "company_name"), "company_name")
+    Both sides are first reduced by partial aggregation (per company name, and per
+    issuer name and holder), so the name key, whose Unicode step runs in Python, is
+    computed on those few rows only; the two keyed aggregates are then joined."""
+    insider = (scoped.groupBy("company_name")
+               .agg(*_side_counts("buys", "sells"), F.count(F.lit(1)).alias("trades"))
+               .withColumn("company_key", name_key("company_name"))
                .where(F.col("company_key").isNotNull())
                .groupBy("company_key").agg(F.sum("trades").alias("trades"), F.sum("buys").alias("buys"),
                                            F.sum("sells").alias("sells")))
     recent = lookback_filter(holdings, params.as_of, params.lookback_days).where(
         F.col("conviction_score").isNotNull())
-    by_name_holder = recent.groupBy("issuer_name", "cik").agg(
-        F.sum("conviction_score").alias("s"), F.count("conviction_score").alias("n"),
-        exact_sum("market_value").alias("mv"))
-    holder = (by_name_holder.join(_keyed_names(by_name_holder, "issuer_name"), "issuer_name")
+    holder = (recent.groupBy("issuer_name", "cik")
+              .agg(F.sum("conviction_score").alias("s"), F.count("conviction_score").alias("n"),
+                   exact_sum("market_value").alias("mv"))
+              .withColumn("company_key", name_key("issuer_name"))
               .where(F.col("company_key").isNotNull())
               .groupBy("company_key").agg(
                   F.count_distinct("cik").alias("holders"),

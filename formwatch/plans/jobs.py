@@ -9,6 +9,7 @@ read back.  Parameters default to ``RunParams()``; pass ``params`` to change the
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from formwatch.sources.silver import (prune_raw_filing_date, silver_holdings, si
                                       typed_trades)
 from formwatch.streaming import streams
 
+log = logging.getLogger(__name__)
+
 DEFAULT = RunParams()
 
 # A fixed clock for jobs that stamp rows, so reruns are reproducible.
@@ -381,6 +384,9 @@ def quality_check_suite(spark: SparkSession, base_dir: str, params: RunParams =
     sinks.write_append(history.quality_history_rows(results, run_id, params.as_of, now), history_path,
                        ["execution_date"])
     stored = spark.read.parquet(history_path)
+    summary = quality.quality_summary(stored).first()
+    log.info("quality checks: %s of %s passed (%s%%), %s", summary["passed"], summary["total"],
+             summary["success_rate"], summary["overall_status"])
     return stored.select("table_name", "check_name", "status", "message",
                          F.lit(quality.ERROR).alias("severity"))
 

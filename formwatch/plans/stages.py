@@ -131,7 +131,7 @@ def optimize_tables(spark: SparkSession, tables: dict[str, str], root: str,
     rows = []
     for name, path in tables.items():
         before = layout.table_statistics(spark, path, name)
-        files = max(1, -(-(before["size_bytes"] or 0) // target_bytes))
+        files = layout.files_for(before["size_bytes"], target_bytes)
         target = f"{root}/optimized/{name}"
         layout.rewrite_clustered(spark.read.parquet(path), target, keys[name], files)
         after = layout.table_statistics(spark, target, name)

@@ -114,6 +114,13 @@ def append_declared(df: DataFrame, path: str, schema: T.StructType, defaults: di
     return write_append(project_declared(df, schema, defaults), path, partition_by)
 
 
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish ``df`` as a temporary view under ``name`` (a definition, nothing is
+    computed) and return the view."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """table_name, row_count for each named table: one count per table, unioned."""
     counts = [df.agg(F.count(F.lit(1)).alias("row_count"))
