@@ -235,3 +235,34 @@ def insider_institution_convergence(scoped: DataFrame, holdings: DataFrame, para
                   F.sum("mv").cast("double").alias("market_value")))
     return insider.join(holder, "company_key").select(
         "company_key", "trades", "buys", "sells", "holders", "avg_conviction", "market_value")
+
+
+def insider_cluster_buying(scoped: DataFrame, days: int = 30, min_buyers: int = 3) -> DataFrame:
+    """Per company and day with insider buying: how many distinct insiders bought within
+    the trailing ``days`` days (by transaction date), and whether that makes a buying
+    cluster (at least ``min_buyers``).
+
+    A sliding distinct count is computed without collecting insider sets: each
+    insider's buy days become intervals during which the insider counts as an active
+    buyer (from a buy day until ``days - 1`` days later or the insider's next buy day),
+    intervals become +1 / -1 events, and a running sum of the events per company gives
+    the number of active buyers.  Every window holds one row per company and calendar
+    day, so a company with very many trades costs no more than its number of days."""
+    buy_days = (scoped.where(is_buy() & F.col("insider_name").isNotNull()
+                             & F.col("transaction_date").isNotNull())
+                .select("company_name", "insider_name", F.col("transaction_date").alias("day"))
+                .distinct())
+    per_insider = Window.partitionBy("company_name", "insider_name").orderBy("day")
+    intervals = buy_days.withColumn("next_day", F.lead("day").over(per_insider)).withColumn(
+        "last_day", F.least(F.date_add("day", days - 1), F.date_sub("next_day", 1)))
+    events = (intervals.select("company_name", "day", F.lit(1).alias("delta"))
+              .unionByName(intervals.select("company_name", F.date_add("last_day", 1).alias("day"),
+                                            F.lit(-1).alias("delta")))
+              .groupBy("company_name", "day").agg(F.sum("delta").alias("delta")))
+    running = Window.partitionBy("company_name").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    active = events.withColumn("active_buyers", F.sum("delta").over(running))
+    company_days = buy_days.groupBy("company_name", "day").agg(F.count(F.lit(1)).alias("buyers_that_day"))
+    return (company_days.join(active, ["company_name", "day"])
+            .select("company_name", F.col("day").alias("transaction_date"), "buyers_that_day",
+                    F.col("active_buyers").cast("bigint").alias("active_buyers"),
+                    (F.col("active_buyers") >= min_buyers).alias("is_cluster")))

@@ -156,6 +156,11 @@ def insider_institution_convergence(spark: SparkSession, base_dir: str, params:
     return views.insider_institution_convergence(scoped(spark, base_dir, params), holdings(spark, base_dir), params)
 
 
+def insider_cluster_buying(spark: SparkSession, base_dir: str, days: int = 30, min_buyers: int = 3,
+                           params: RunParams = DEFAULT) -> DataFrame:
+    return views.insider_cluster_buying(scoped(spark, base_dir, params), days, min_buyers)
+
+
 def gold_view_refresh(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     stages.publish_gold_views(spark, trades(spark, base_dir), params)
     return stages.gold_view_counts(spark, views.GOLD_VIEW_NAMES)
