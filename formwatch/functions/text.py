@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-@F.pandas_udf(T.StringType())
-def nfc(values: pd.Series) -> pd.Series:
-    """Unicode NFC normalization, one Arrow batch at a time."""
+def _nfc(values: pd.Series) -> pd.Series:
     return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+
+
+# Unicode NFC normalization, one Arrow batch at a time.  The function is deterministic,
+# but it is declared otherwise so that the optimizer keeps it where it is written: a
+# predicate using it is not pushed below an aggregation onto every input row.
+nfc = F.pandas_udf(_nfc, T.StringType()).asNondeterministic()
