@@ -1,4 +1,4 @@
-"""Column functions on small made-up rows, including malformed values."""
+"""Column functions on small rows made up for these tests, including malformed values."""
 
 from datetime import date
 
@@ -67,6 +67,7 @@ def test_labels(spark):
 
 
 def test_name_key_folds_case_space_and_unicode_forms(spark):
+    # A made-up company name, written composed, decomposed and re-spaced.
     composed, decomposed = "Néxrix Energy", "Néxrix Energy"
     got = _one(spark, [composed, decomposed, "  nÉxrix   energy ", "", None], name_key)
     assert got[0] == got[1] == got[2] == "NÉXRIX ENERGY"
