@@ -212,3 +212,20 @@ def repair_partitions(spark, table_path: str, existing: DataFrame, rebuilt: Data
         new_path = table_path.rstrip("/") + "_repaired"
         return sinks.write_calendar_partitioned(outside.unionByName(fresh), new_path, col, "month")
     return sinks.write_calendar_partitioned(replacement, table_path, col, "month")
+
+
+def incremental_extract(source_rows: DataFrame, marks: DataFrame, source: str, target: str,
+                        col: str = "ingest_time") -> DataFrame:
+    """Rows of ``source_rows`` newer than the current bookmark of (source, target); all
+    rows when the pair has no mark or a NULL mark.
+
+    The mark is one row, broadcast against the rows.  When the bound should also prune
+    files and row groups, read the mark first and filter with a literal instead (as
+    ``plans.jobs.watermark_incremental_load`` does)."""
+    mark = (current_marks(marks)
+            .where((F.col("source_table") == source) & (F.col("target_table") == target))
+            .select(F.col("source_table").alias("__pair"), F.col("last_processed_timestamp").alias("__mark")))
+    rows = source_rows.withColumn("__pair", F.lit(source))
+    joined = rows.join(F.broadcast(mark), "__pair", "left_outer")
+    return (joined.where(F.col("__mark").isNull() | (F.col(col) > F.col("__mark")))
+            .drop("__pair", "__mark"))

@@ -25,10 +25,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV files with a header row.  With a schema nothing is inferred; without
-    one the types are inferred (a second pass over the data)."""
-    reader = spark.read.option("header", True).option("multiLine", False)
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             null_value: str | None = None) -> DataFrame:
+    """Read CSV files with a header row, keeping text byte for byte (no trimming).
+
+    With a schema nothing is inferred; without one the types are inferred (a second
+    pass over the data).  ``null_value`` names the text that stands for NULL, so that
+    an empty string stays an empty string."""
+    reader = (spark.read.option("header", True).option("multiLine", False)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)

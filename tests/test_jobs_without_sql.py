@@ -173,3 +173,30 @@ def test_upsert_is_idempotent(spark, sf0001):
     once = incremental.upsert(target, batch)
     twice = incremental.upsert(once, batch)
     assert Counter(map(tuple, once.collect())) == Counter(map(tuple, twice.collect()))
+
+
+def test_incremental_extract_matches_a_literal_bound(spark, sf0001, odd_dir):
+    for base in (sf0001, odd_dir):
+        raw = jobs.read_table(spark, base, "insider_filings")
+        marks = jobs.read_table(spark, base, "load_marks")
+        got = incremental.incremental_extract(raw, marks, "bronze.insider_filings", "silver.fact_insider_transactions")
+        cur = incremental.current_marks(marks).where(F.col("source_table") == "bronze.insider_filings").first()
+        want = raw if cur is None or cur["last_processed_timestamp"] is None else raw.where(
+            F.col("ingest_time") > F.lit(cur["last_processed_timestamp"]))
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+        missing = incremental.incremental_extract(raw, marks, "bronze.nothing", "silver.nothing")
+        assert missing.count() == raw.count()
+
+
+def test_misaligned_csv_round_trips_to_the_same_trades(spark, odd_dir):
+    import tempfile
+
+    from formwatch.sources.readers import csv_scan
+    from formwatch.sources.schemas import RAW_INSIDER_SCHEMA
+    from formwatch.sources.silver import silver_trades
+    raw = jobs.read_table(spark, odd_dir, "insider_filings")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv"
+    (raw.write.option("header", True).option("nullValue", "\\\\N").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    back = csv_scan(spark, path, RAW_INSIDER_SCHEMA, null_value="\\\\N")
+    assert Counter(map(tuple, silver_trades(back).collect())) == Counter(map(tuple, jobs.trades(spark, odd_dir).collect()))
