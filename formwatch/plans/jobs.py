@@ -39,31 +39,37 @@ DEFAULT_NOW = datetime(2025, 1, 1, 6, 0, 0, tzinfo=timezone.utc)
 # Inputs -----------------------------------------------------------------------------------
 
 def trades(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Silver trades (realigned, typed, rows without company identity dropped) read from the raw insider file."""
     return silver_trades(read_table(spark, base_dir, "insider_filings"), keep)
 
 
 def holdings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver holdings (filing date parsed, every raw row kept) read from the raw holding reports."""
     return silver_holdings(read_table(spark, base_dir, "holding_reports"))
 
 
 def scoped(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Recent, confident silver trades: the input of the gold views."""
     raw = prune_raw_filing_date(read_table(spark, base_dir, "insider_filings"), params.cutoff)
     return views.scope(silver_trades(raw), params)
 
 
 def sentiment(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Company-day insider sentiment over the scope; the input of the sentiment reports."""
     return views.insider_sentiment(scoped(spark, base_dir, params))
 
 
 # Silver loads and dimensions ---------------------------------------------------------------
 
 def insider_silver_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load raw insider rows into silver trades and the companies and insiders dimensions; return silver trades."""
     root = new_run_folder(spark, "insider_silver_load")
     paths = stages.load_insider_silver(spark, read_table(spark, base_dir, "insider_filings"), root)
     return spark.read.schema(TRADE_SCHEMA).parquet(paths[stages.TRADES])
 
 
 def holdings_silver_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load raw holding reports into silver holdings and the institutions dimension; return silver holdings."""
     root = new_run_folder(spark, "holdings_silver_load")
     paths = stages.load_holdings_silver(spark, read_table(spark, base_dir, "holding_reports"), root)
     return spark.read.schema(HOLDING_SCHEMA).parquet(paths[stages.HOLDINGS])
@@ -71,6 +77,7 @@ def holdings_silver_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def company_dimension_build(spark: SparkSession, base_dir: str, data_date: date = DEFAULT.as_of,
                             run_time: datetime = DEFAULT_NOW) -> DataFrame:
+    """Companies from both sources: one row per cik with its smallest name, stamped with the load date and time."""
     dim = dimensions.dim_companies_all_sources(trades(spark, base_dir), holdings(spark, base_dir),
                                                data_date, run_time)
     path = sinks.write_overwrite(dim, f"{new_run_folder(spark, 'company_dimension_build')}/dim_companies")
@@ -78,90 +85,110 @@ def company_dimension_build(spark: SparkSession, base_dir: str, data_date: date
 
 
 def insider_dimension_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each named insider with each company cik they filed for, under an id derived from the name."""
     dim = dimensions.dim_insider_companies(trades(spark, base_dir))
     path = sinks.write_overwrite(dim, f"{new_run_folder(spark, 'insider_dimension_build')}/dim_insiders")
     return spark.read.parquet(path)
 
 
 def institution_dimension_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per holder cik with its smallest name and an id derived from the cik."""
     dim = dimensions.dim_institutions(holdings(spark, base_dir))
     path = sinks.write_overwrite(dim, f"{new_run_folder(spark, 'institution_dimension_build')}/dim_institutions")
     return spark.read.parquet(path)
 
 
 def dedup_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver trades with exact repeated rows removed."""
     return incremental.deduplicate(trades(spark, base_dir))
 
 
 def run_mode_filter(spark: SparkSession, base_dir: str, mode: str = "incremental",
                     params: RunParams = DEFAULT) -> DataFrame:
+    """Silver trades a run must process for its mode: full history, the last seven days, or the last day."""
     return incremental.run_mode_filter(trades(spark, base_dir), mode, params.as_of)
 
 
 def sample_rows(spark: SparkSession, base_dir: str, fraction: float = 0.1) -> DataFrame:
+    """A stable sample of silver trades for smaller environments (kept rows depend only on their values)."""
     return incremental.sample_rows(trades(spark, base_dir), fraction)
 
 
 # Gold views ------------------------------------------------------------------------------
 
 def company_summary(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Per company: distinct insiders, trades, buys, sells, mean confidence and latest filing in scope."""
     return views.company_summary(scoped(spark, base_dir, params))
 
 
 def high_activity_insiders(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Insiders with at least five trades in scope: companies, trades, mean confidence, latest filing."""
     return views.high_activity_insiders(scoped(spark, base_dir, params))
 
 
 def scored_transactions(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Every trade in scope with its value and signal strength band."""
     return views.scored_transactions(scoped(spark, base_dir, params))
 
 
 def insider_sentiment(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Per company and filing day: whether insiders were net buyers or sellers."""
     return sentiment(spark, base_dir, params)
 
 
 def security_conviction(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Per company and security title: count, mean, extremes and relative spread of confidence."""
     return views.security_conviction(scoped(spark, base_dir, params))
 
 
 def kpi_summary(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Four headline indicators of the scope as text rows."""
     return views.kpi_summary(scoped(spark, base_dir, params), params.as_of, params.environment)
 
 
 def trade_signals(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Every trade in scope as a BUY / SELL signal with value and strength band."""
     return views.trade_signals(scoped(spark, base_dir, params))
 
 
 def insider_positions(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Per company, insider and security: trades, gross shares, mean price, latest filing, mean confidence."""
     return views.insider_positions(scoped(spark, base_dir, params))
 
 
 def ranked_positions(spark: SparkSession, base_dir: str, k: int = 10, params: RunParams = DEFAULT) -> DataFrame:
+    """Each company's k largest insider positions by gross shares, ranked."""
     return views.ranked_positions(insider_positions(spark, base_dir, params), k)
 
 
 def rolling_activity(spark: SparkSession, base_dir: str, days: int = 7, params: RunParams = DEFAULT) -> DataFrame:
+    """Per company and active day: trailing seven-day buys, sells, trades and buy share."""
     return views.rolling_activity(scoped(spark, base_dir, params), days)
 
 
 def approx_company_summary(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """company_summary with an approximate (HyperLogLog) count of distinct insiders."""
     return views.approx_company_summary(scoped(spark, base_dir, params))
 
 
 def confidence_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per company: approximate quartiles and 90th percentile of confidence scores."""
     return views.confidence_score_quantiles(trades(spark, base_dir))
 
 
 def insider_institution_convergence(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Per normalized company name: recent insider activity beside recent institutional conviction."""
     return views.insider_institution_convergence(scoped(spark, base_dir, params), holdings(spark, base_dir), params)
 
 
 def insider_cluster_buying(spark: SparkSession, base_dir: str, days: int = 30, min_buyers: int = 3,
                            params: RunParams = DEFAULT) -> DataFrame:
+    """Per company and buy day: distinct insiders buying within the trailing window, and whether they form a cluster."""
     return views.insider_cluster_buying(scoped(spark, base_dir, params), days, min_buyers)
 
 
 def gold_view_refresh(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Publish the eight gold views under their names and report each view's row count."""
     stages.publish_gold_views(spark, trades(spark, base_dir), params)
     return stages.gold_view_counts(spark, views.GOLD_VIEW_NAMES)
 
@@ -173,96 +200,119 @@ def _report_range(params: RunParams):
 
 
 def institution_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dashboard counter: distinct institutions that reported holdings."""
     return reports.institution_count(holdings(spark, base_dir))
 
 
 def total_aum(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dashboard counter: total reported market value in billions, as display text."""
     return reports.total_aum(holdings(spark, base_dir))
 
 
 def average_conviction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dashboard counter: mean institutional conviction score to one place."""
     return reports.average_conviction(holdings(spark, base_dir))
 
 
 def transaction_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dashboard counter: silver trade rows."""
     return reports.transaction_count(trades(spark, base_dir))
 
 
 def bullish_count(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Dashboard counter: company-days on which insiders were net buyers."""
     return reports.bullish_count(sentiment(spark, base_dir, params))
 
 
 def neutral_share(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Dashboard tile: neutral company-day signals and their share of all signals."""
     return reports.neutral_share(sentiment(spark, base_dir, params))
 
 
 def top_institutions(spark: SparkSession, base_dir: str, k: int = 15) -> DataFrame:
+    """Dashboard chart: the institutions with the largest total portfolio value, in millions."""
     return reports.top_institutions(holdings(spark, base_dir), k)
 
 
 def top_company_activity(spark: SparkSession, base_dir: str, k: int = 10, params: RunParams = DEFAULT) -> DataFrame:
+    """Dashboard chart: companies with the most buys plus sells in the report date range."""
     rows = reports.date_range_filter(trades(spark, base_dir), *_report_range(params))
     return reports.top_company_activity(rows, k)
 
 
 def daily_timeline(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Dashboard chart: buys, sells and trades per filing day in the report date range."""
     rows = reports.date_range_filter(trades(spark, base_dir), *_report_range(params))
     return reports.daily_timeline(rows)
 
 
 def security_distribution(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
+    """Dashboard chart: the most traded security titles."""
     return reports.security_distribution(trades(spark, base_dir), k)
 
 
 def sentiment_distribution(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Dashboard chart: split of company-day sentiment labels with percentages."""
     return reports.sentiment_distribution(sentiment(spark, base_dir, params))
 
 
 def top_positions(spark: SparkSession, base_dir: str, k: int = 50) -> DataFrame:
+    """Dashboard table: the largest single institutional positions by market value."""
     return reports.top_positions(holdings(spark, base_dir), k)
 
 
 def recent_transactions(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
+    """Dashboard table: the latest confident trades as buy or sell signals."""
     return reports.recent_transactions(trades(spark, base_dir), k)
 
 
 def company_sentiment(spark: SparkSession, base_dir: str, k: int = 50, params: RunParams = DEFAULT) -> DataFrame:
+    """Dashboard table: company-days and mean confidence per company and sentiment label."""
     return reports.company_sentiment(sentiment(spark, base_dir, params), k)
 
 
 def security_options(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dashboard filter choices: distinct security titles."""
     return reports.security_options(trades(spark, base_dir))
 
 
 def company_options(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dashboard filter choices: distinct company names."""
     return reports.company_options(trades(spark, base_dir))
 
 
 def sentiment_options(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Dashboard filter choices: sentiment labels that occur."""
     return reports.sentiment_options(sentiment(spark, base_dir, params))
 
 
 def score_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dashboard chart: trades per confidence band with percentages."""
     return reports.score_histogram(trades(spark, base_dir))
 
 
 def buy_sell_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dashboard table: companies with more than five buys and sells and their buy share."""
     return reports.buy_sell_ratio(trades(spark, base_dir))
 
 
 def monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dashboard chart: trades, buys, sells and mean confidence per filing month."""
     return reports.monthly_trend(trades(spark, base_dir))
 
 
 def last_update(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dashboard footer: the latest filing date in silver trades."""
     return reports.last_update(trades(spark, base_dir))
 
 
 def data_freshness(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Dashboard footer: days between the reporting date and the latest filing."""
     return reports.data_freshness(trades(spark, base_dir), params.as_of)
 
 
 def layer_record_counts(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Dashboard footer: rows of silver holdings, silver trades and the sentiment view."""
     return reports.layer_record_counts(holdings(spark, base_dir), trades(spark, base_dir),
                                        sentiment(spark, base_dir, params))
 
@@ -283,12 +333,14 @@ NULL_RATE_COLUMNS = ["cik", "company_name", "filing_date", "insider_name", "secu
 
 def table_exists_check(spark: SparkSession, base_dir: str,
                        names: list[str] | None = None) -> DataFrame:
+    """Quality check: each named table can be read (an empty table passes); report its row count."""
     names = names or [*INPUT_TABLES, "silver_fact_risk_indicators"]
     frames = [quality.check_table_exists(spark, n, lambda n=n: read_table(spark, base_dir, n)) for n in names]
     return quality.union_all(frames)
 
 
 def required_columns_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality check: silver trades has its columns, and the columns the declared contract requires."""
     t = trades(spark, base_dir)
     return quality.run_checks(t, TRADES_TABLE, [
         quality.RequiredColumns(columns=TRADE_COLUMNS),
@@ -298,11 +350,13 @@ def required_columns_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def null_rate_check(spark: SparkSession, base_dir: str, columns: list[str] | None = None,
                     max_pct: float = 5.0) -> DataFrame:
+    """Quality check: share of NULLs per column of silver trades against a limit."""
     return quality.run_checks(trades(spark, base_dir), TRADES_TABLE,
                               [quality.NullRate(column=c, max_pct=max_pct) for c in (columns or NULL_RATE_COLUMNS)])
 
 
 def row_count_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality check: row counts of both silver facts within their bounds."""
     return quality.union_all([
         quality.run_checks(trades(spark, base_dir), TRADES_TABLE, [quality.RowCount(min_rows=100)]),
         quality.run_checks(holdings(spark, base_dir), HOLDINGS_TABLE, [quality.RowCount(min_rows=50)]),
@@ -310,6 +364,7 @@ def row_count_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def numeric_range_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality check: both score columns within [0, 100], with the observed extremes."""
     return quality.union_all([
         quality.run_checks(trades(spark, base_dir), TRADES_TABLE, [quality.NumericRange(column="confidence_score")]),
         quality.run_checks(holdings(spark, base_dir), HOLDINGS_TABLE, [quality.NumericRange(column="conviction_score")]),
@@ -317,11 +372,13 @@ def numeric_range_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unique_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality check: no repeated (cik, cusip, filing_date) among fully keyed holdings."""
     return quality.run_checks(holdings(spark, base_dir), HOLDINGS_TABLE, [
         quality.UniqueKey(keys=["cik", "cusip", "filing_date"], name="unique_cik_cusip_filing_date")])
 
 
 def schema_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality check: column names and types of silver trades and of the raw file against the silver schema."""
     check = quality.SchemaMatch(expected=TRADE_SCHEMA, expected_label=f"schema of {TRADES_TABLE}")
     return quality.union_all([
         quality.run_checks(trades(spark, base_dir), TRADES_TABLE, [check]),
@@ -330,6 +387,7 @@ def schema_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def null_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality check: raw rows missing a cik, and missing both cik and price."""
     typed = typed_trades(read_table(spark, base_dir, "insider_filings"))
     return quality.run_checks(typed, "insider_filings", [
         quality.NullKeys(columns=["cik"], name="null_cik"),
@@ -338,6 +396,7 @@ def null_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def layer_consistency_check(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Quality check: company keys of the summary view against silver trades and against its scope."""
     t = trades(spark, base_dir)
     s = views.scope(t, params)
     summary = views.company_summary(s)
@@ -346,11 +405,13 @@ def layer_consistency_check(spark: SparkSession, base_dir: str, params: RunParam
 
 
 def orphan_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Traded company names that no institution reports holding under the same exact name."""
     return quality.orphan_keys(holdings(spark, base_dir), trades(spark, base_dir),
                                "issuer_name", "company_name")
 
 
 def contract_check(spark: SparkSession, base_dir: str, contract: dict | None = None) -> DataFrame:
+    """Run the declared trade contract check by check, with an overall verdict."""
     contract = contract or TRADE_CONTRACT
     checks = [quality.TableExists(), quality.RequiredColumns(columns=contract["required_columns"])]
     checks += [quality.NullRate(column=c, max_pct=p) for c, p in contract["null_limits"].items()]
@@ -361,10 +422,12 @@ def contract_check(spark: SparkSession, base_dir: str, contract: dict | None = N
 
 
 def quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run of the check history: totals, success rate and SUCCESS / PARTIAL."""
     return quality.quality_summary(read_table(spark, base_dir, "check_results"))
 
 
 def business_rule_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violations of the side-code and score-range rules on both silver facts."""
     return quality.business_rule_violations(trades(spark, base_dir), TRADES_TABLE, {
         "side_is_a_or_d": quality.side_is_a_or_d(),
         "confidence_in_range": quality.score_in_range("confidence_score"),
@@ -410,34 +473,42 @@ def quality_history(spark: SparkSession, base_dir: str, run_id: str = "quality_c
 # Run history -------------------------------------------------------------------------------
 
 def task_run_states(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current state of every task attempt, folded from the task event log."""
     return history.task_run_states(read_table(spark, base_dir, "task_events"))
 
 
 def run_summary(spark: SparkSession, base_dir: str, critical=history.DEFAULT_CRITICAL) -> DataFrame:
+    """Per run: task outcome counts, duration, status and failed task list."""
     return history.run_summary(task_run_states(spark, base_dir), read_table(spark, base_dir, "job_runs"), critical)
 
 
 def error_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One error-log record per failed task attempt."""
     return history.error_records(read_table(spark, base_dir, "task_events"))
 
 
 def failed_tasks(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """Failed task attempts with their error, for all runs or one run."""
     return history.failed_tasks(task_run_states(spark, base_dir), run_id)
 
 
 def repairable_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tasks of runs with at least one failed attempt, with the last attempt's status."""
     return history.repairable_tasks(task_run_states(spark, base_dir))
 
 
 def repair_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repair-history records with a readable repair id and a status."""
     return history.repair_records(read_table(spark, base_dir, "repair_log"))
 
 
 def recent_runs(spark: SparkSession, base_dir: str, k: int = 5, run_id: str | None = None) -> DataFrame:
+    """The newest runs with status and task counts, or one run by id."""
     return history.recent_runs(run_summary(spark, base_dir), k, run_id)
 
 
 def run_task_timeline(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """One run's task attempts in start order (default: the newest run)."""
     return history.run_task_timeline(task_run_states(spark, base_dir), read_table(spark, base_dir, "job_runs"),
                                      run_id)
 
@@ -456,6 +527,7 @@ def audit_retention_prune(spark: SparkSession, base_dir: str, days: int = 90,
 
 
 def declared_schema_append(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Insert run headers into the fixed-schema run audit table."""
     root = new_run_folder(spark, "declared_schema_append")
     runs = read_table(spark, base_dir, "job_runs")
     path = sinks.append_declared(runs, f"{root}/audit/pipeline_runs", PIPELINE_RUN_SCHEMA,
@@ -467,6 +539,7 @@ def declared_schema_append(spark: SparkSession, base_dir: str, now: datetime = D
 # Incremental processing --------------------------------------------------------------------
 
 def watermark_advance(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """New bookmarks for every source-target pair from the rows that arrived since each mark."""
     return incremental.watermark_advance(read_table(spark, base_dir, "load_marks"), {
         "bronze.insider_filings": read_table(spark, base_dir, "insider_filings"),
         "bronze.holding_reports": read_table(spark, base_dir, "holding_reports"),
@@ -474,16 +547,19 @@ def watermark_advance(spark: SparkSession, base_dir: str, now: datetime = DEFAUL
 
 
 def stale_sources(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Source-target pairs whose bookmark is missing or older than the reporting date."""
     expected = spark.createDataFrame([("bronze.task_events", "audit.task_runs")],
                                      "source_table string, target_table string")
     return incremental.stale_sources(read_table(spark, base_dir, "load_marks"), params.as_of, expected)
 
 
 def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts of the input tables."""
     return sinks.table_row_counts({n: read_table(spark, base_dir, n) for n in INPUT_TABLES})
 
 
 def table_preview(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The first rows of silver trades, newest filing first."""
     t = trades(spark, base_dir)
     order = [F.col("filing_date").desc_nulls_last()] + [F.col(c).asc_nulls_first()
                                                          for c in TRADE_COLUMNS if c != "filing_date"]
@@ -491,6 +567,7 @@ def table_preview(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
 
 
 def calendar_partition_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write silver trades by filing year and month and holdings by year and quarter; return trades read back."""
     root = new_run_folder(spark, "calendar_partition_write")
     t_path = sinks.write_calendar_partitioned(trades(spark, base_dir), f"{root}/silver/trades", "filing_date", "month")
     sinks.write_calendar_partitioned(holdings(spark, base_dir), f"{root}/silver/holdings", "filing_date", "quarter")
@@ -529,6 +606,7 @@ def trade_upsert_merge(spark: SparkSession, base_dir: str,
 
 def schema_evolving_append(spark: SparkSession, base_dir: str,
                            cut: datetime = datetime(2024, 7, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Append a batch with extra columns to silver trades, widening its schema."""
     root = new_run_folder(spark, "schema_evolving_append")
     cleaned = trades(spark, base_dir, keep=("source_file", "ingest_time"))
     path = f"{root}/silver/trades"
@@ -559,6 +637,7 @@ def _insider_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incremental_trade_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the raw insider file into silver trades, each file once across restarts."""
     root = new_run_folder(spark, "incremental_trade_ingest")
     ckpt = f"{checkpoint_root(spark)}/{root.rsplit('/', 2)[-2]}-{root.rsplit('-', 1)[-1]}"
     streams.ingest_trades(_insider_stream(spark, base_dir), f"{root}/silver/trades", ckpt)
@@ -566,6 +645,7 @@ def incremental_trade_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trade_signal_stream(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Stream trade signals out of arriving raw insider rows."""
     root = new_run_folder(spark, "trade_signal_stream")
     ckpt = f"{checkpoint_root(spark)}/trade_signal_stream-{root.rsplit('-', 1)[-1]}"
     streams.stream_trade_signals(_insider_stream(spark, base_dir), params, f"{root}/gold/trade_signals", ckpt)
@@ -573,6 +653,7 @@ def trade_signal_stream(spark: SparkSession, base_dir: str, params: RunParams =
 
 
 def streaming_daily_sentiment(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Keep company-day sentiment current from a stream of raw rows, late rows included."""
     root = new_run_folder(spark, "streaming_daily_sentiment")
     ckpt = f"{checkpoint_root(spark)}/streaming_daily_sentiment-{root.rsplit('-', 1)[-1]}"
     streams.stream_daily_sentiment(_insider_stream(spark, base_dir), params, f"{root}/gold/sentiment", ckpt)
@@ -580,6 +661,7 @@ def streaming_daily_sentiment(spark: SparkSession, base_dir: str, params: RunPar
 
 
 def streaming_task_states(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep task attempt states current from the event feed, counting redelivered events once."""
     root = new_run_folder(spark, "streaming_task_states")
     ckpt = f"{checkpoint_root(spark)}/streaming_task_states-{root.rsplit('-', 1)[-1]}"
     events = streams.file_stream(spark, base_dir, TASK_EVENT_SCHEMA, glob="task_events.parquet")
@@ -590,6 +672,7 @@ def streaming_task_states(spark: SparkSession, base_dir: str) -> DataFrame:
 # Identity, classification, layout and the nightly run ----------------------------------------
 
 def company_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group company ids linked by shared names (and names by shared ids) across both sources."""
     t, h = trades(spark, base_dir), holdings(spark, base_dir)
     edges = identity.identity_edges(t, h)
     ids = t.select("cik").unionByName(h.select("cik")).where(F.col("cik").isNotNull())
@@ -597,10 +680,12 @@ def company_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def signal_strength_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train a model of the signal strength band and score the held-out fifth of trades."""
     return classifier.train_and_score(trades(spark, base_dir))
 
 
 def table_optimization(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compact and cluster the five silver tables, collect statistics, and report row counts."""
     root = new_run_folder(spark, "table_optimization")
     paths = stages.load_insider_silver(spark, read_table(spark, base_dir, "insider_filings"), root)
     paths.update(stages.load_holdings_silver(spark, read_table(spark, base_dir, "holding_reports"), root))
@@ -614,6 +699,7 @@ def table_optimization(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def nightly_run(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Run silver, gold, quality and layout in sequence, logging task events and the run's status."""
     root = new_run_folder(spark, "nightly_run")
     return stages.nightly_run(spark, read_table(spark, base_dir, "insider_filings"),
                               read_table(spark, base_dir, "holding_reports"), params, root)
