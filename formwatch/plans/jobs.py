@@ -657,7 +657,7 @@ def streaming_daily_sentiment(spark: SparkSession, base_dir: str, params: RunPar
     root = new_run_folder(spark, "streaming_daily_sentiment")
     ckpt = f"{checkpoint_root(spark)}/streaming_daily_sentiment-{root.rsplit('-', 1)[-1]}"
     streams.stream_daily_sentiment(_insider_stream(spark, base_dir), params, f"{root}/gold/sentiment", ckpt)
-    return streams.read_published(spark, f"{root}/gold/sentiment")
+    return streams.read_month_partitioned(spark, f"{root}/gold/sentiment")
 
 
 def streaming_task_states(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 from formwatch.operators import history, views
 from formwatch.params import RunParams
+from formwatch.session import checkpoint_root
+from formwatch.sources import sinks
 from formwatch.sources.silver import silver_trades
 
 
@@ -65,18 +67,62 @@ def _publish_complete(table_path: str):
     return publish
 
 
+def _merge_changed_months(table_path: str, keys: list[str], date_col: str):
+    """foreachBatch sink for update-mode aggregations: the batch holds the new full
+    values of the groups that changed.  Only the (year, month) partitions of
+    ``date_col`` that those groups fall in are rewritten: their unchanged rows are kept,
+    the changed rows replace their old versions.  The replacement is checkpointed before
+    the write so the write never reads the folder it overwrites.  Replaying a batch
+    writes the same rows again, so a retried batch changes nothing."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        checkpoint_root(spark)
+        changed = sinks.with_calendar_columns(batch, date_col).checkpoint()
+        months = [(r["year"], r["month"]) for r in changed.select("year", "month").distinct().collect()]
+        if not months:
+            return
+        replacement = changed
+        if _exists(spark, table_path):
+            in_months = None
+            for y, m in months:
+                c = (F.col("year") == y) & (F.col("month") == m)
+                in_months = c if in_months is None else in_months | c
+            old = spark.read.parquet(table_path).where(in_months)
+            kept = old.join(changed.select(*keys), keys, "left_anti")
+            replacement = kept.unionByName(changed).checkpoint()
+        (replacement.hint("rebalance", "year", "month").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(table_path))
+    return merge
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:  # no table written yet
+        return False
+
+
 def stream_daily_sentiment(raw_stream: DataFrame, params: RunParams, table_path: str, checkpoint: str,
                            available_now: bool = True):
     """Keep per-company daily sentiment current.  No watermark: a row for an old day,
     however late, updates that day's counts.  The state holds one small row per
-    company-day in scope (sums and counts), spread over the state-store partitions."""
+    company-day in scope, spread over the state-store partitions; each micro-batch
+    emits only the company-days it changed, and the published table (partitioned by
+    filing year and month) is rewritten only in the months they fall in."""
     scoped = views.scope(silver_trades(raw_stream), params)
     result = views.insider_sentiment(scoped)
-    writer = (result.writeStream.outputMode("complete").foreachBatch(_publish_complete(table_path))
+    writer = (result.writeStream.outputMode("update")
+              .foreachBatch(_merge_changed_months(table_path, ["company_name", "filing_date"], "filing_date"))
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
+def read_month_partitioned(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current rows of a table kept by ``_merge_changed_months``."""
+    return spark.read.parquet(table_path).drop("year", "month")
+
+
 def stream_task_states(events: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
     """Fold the live task event feed into the state of every task attempt.
 

@@ -70,7 +70,7 @@ def test_sentiment_stream_folds_late_rows(spark, odd_dir):
     raw.where(late).write.mode("append").parquet(f"{root}/landing")
     streams.stream_daily_sentiment(streams.file_stream(spark, f"{root}/landing", RAW_INSIDER_SCHEMA),
                                    RunParams(), table, ckpt)
-    assert rows(streams.read_published(spark, table)) == rows(jobs.insider_sentiment(spark, odd_dir))
+    assert rows(streams.read_month_partitioned(spark, table)) == rows(jobs.insider_sentiment(spark, odd_dir))
 
 
 def test_task_state_stream_counts_redelivered_events_once(spark, odd_dir):
