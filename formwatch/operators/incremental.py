@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formwatch.functions.dates import utc_date
 from formwatch.sources.schemas import LOAD_MARK_SCHEMA, TRADE_COLUMNS
 
 PAIR = ["source_table", "target_table"]
@@ -69,7 +70,7 @@ def watermark_advance(marks: DataFrame, arrivals: dict[str, DataFrame], now) ->
     new_ts = F.greatest(F.col("last_processed_timestamp"), F.col("max_ts"))
     return joined.select(
         *PAIR,
-        F.when(fed & has_new, F.to_date(new_ts)).otherwise(F.col("last_processed_date")).alias("last_processed_date"),
+        F.when(fed & has_new, utc_date(new_ts)).otherwise(F.col("last_processed_date")).alias("last_processed_date"),
         F.when(fed & has_new, new_ts).otherwise(F.col("last_processed_timestamp")).alias("last_processed_timestamp"),
         F.when(fed, F.coalesce(F.col("n"), F.lit(0))).otherwise(F.col("row_count")).cast("bigint").alias("row_count"),
         F.when(fed, F.lit(now).cast("timestamp")).otherwise(F.col("updated_at")).alias("updated_at"),
@@ -161,7 +162,7 @@ def load_after_mark(spark, batch_raw: DataFrame, silver_path: str, marks_path: s
 
     raw_obs, clean_obs = Observation("raw_batch"), Observation("clean_batch")
     observed_raw = batch_raw.observe(raw_obs, F.max("ingest_time").alias("max_ts"),
-                                     F.max(F.to_date("ingest_time")).alias("max_date"))
+                                     F.max(utc_date("ingest_time")).alias("max_date"))
     cleaned = silver_trades(observed_raw).observe(clean_obs, F.count(F.lit(1)).alias("rows"))
     cleaned.write.mode("append").parquet(silver_path)
     raw_metrics, rows = raw_obs.get, clean_obs.get.get("rows", 0)

@@ -106,7 +106,10 @@ def table_statistics(spark: SparkSession, path: str, name_hint: str = "t") -> di
     name = f"stats_{re.sub(r'[^A-Za-z0-9_]', '_', name_hint)}_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Statistics'").collect()
+    try:
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Statistics'").collect()
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")  # external table: the files stay
     text = rows[0]["data_type"] if rows else ""
     size = re.search(r"(\d+) bytes", text)
     count = re.search(r"(\d+) rows", text)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from formwatch.functions.dates import utc_month_start
 from formwatch.functions.labels import BEARISH, BULLISH, NEUTRAL, is_buy, is_sell, score_band
 from formwatch.functions.rounding import (EXACT_DECIMAL, exact_sum, half_up_ratio,
                                           mean_half_up_fraction, mean_half_up_whole,
@@ -203,7 +204,7 @@ def buy_sell_ratio(trades: DataFrame, min_sides: int = 5) -> DataFrame:
 
 def monthly_trend(trades: DataFrame) -> DataFrame:
     """Per calendar month of filing: trades, buys, sells, mean confidence."""
-    month = F.date_trunc("month", F.col("filing_date").cast("timestamp"))
+    month = utc_month_start("filing_date")
     return (trades.where(F.col("filing_date").isNotNull())
             .groupBy(month.alias("Month")).agg(
                 F.count(F.lit(1)).alias("Total_Transactions"),
