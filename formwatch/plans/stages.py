@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from formwatch.operators import dimensions, history, layout, quality, views
 from formwatch.params import RunParams
 from formwatch.sources import sinks
-from formwatch.sources.schemas import (PIPELINE_RUN_SCHEMA, TASK_EVENT_SCHEMA, TRADE_COLUMNS,
-                                       TRADE_SCHEMA)
+from formwatch.sources.schemas import PIPELINE_RUN_SCHEMA, TASK_EVENT_SCHEMA, TRADE_COLUMNS
 from formwatch.sources.silver import silver_holdings, silver_trades, warn_on_null_keys
 
 log = logging.getLogger(__name__)
@@ -221,7 +220,3 @@ def nightly_run(spark: SparkSession, raw_trades: DataFrame, raw_holdings: DataFr
                                                 "start_time", F.lit(None).cast("string").alias("triggered_by"),
                                                 "end_time")
     return history.run_summary(states, runs).where(F.col("run_id") == run_id)
-
-
-def silver_trades_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TRADE_SCHEMA).parquet(path)
