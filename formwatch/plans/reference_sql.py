@@ -16,7 +16,8 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "sql"
 
 # Shared steps, not jobs of their own.
-SHARED = ["typed_trades", "silver_trades", "scope", "silver_holdings", "company_days", "task_states"]
+SHARED = ["typed_trades", "silver_trades", "scope", "silver_holdings", "company_days", "task_states",
+          "suite_results"]
 
 
 @cache
