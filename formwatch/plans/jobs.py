@@ -666,7 +666,7 @@ def streaming_task_states(spark: SparkSession, base_dir: str) -> DataFrame:
     ckpt = f"{checkpoint_root(spark)}/streaming_task_states-{root.rsplit('-', 1)[-1]}"
     events = streams.file_stream(spark, base_dir, TASK_EVENT_SCHEMA, glob="task_events.parquet")
     streams.stream_task_states(events, f"{root}/audit/task_states", ckpt)
-    return streams.read_published(spark, f"{root}/audit/task_states")
+    return streams.read_bucketed(spark, f"{root}/audit/task_states")
 
 
 # Identity, classification, layout and the nightly run ----------------------------------------

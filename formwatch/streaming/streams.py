@@ -59,42 +59,56 @@ def stream_trade_signals(raw_stream: DataFrame, params: RunParams, sink_path: st
     return _run(writer, available_now)
 
 
-def _publish_complete(table_path: str):
-    """foreachBatch sink that publishes the whole current result of a complete-mode
-    aggregation as version ``batch_id`` of the table."""
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/v={batch_id:012d}")
-    return publish
-
-
-def _merge_changed_months(table_path: str, keys: list[str], date_col: str):
-    """foreachBatch sink for update-mode aggregations: the batch holds the new full
-    values of the groups that changed.  Only the (year, month) partitions of
-    ``date_col`` that those groups fall in are rewritten: their unchanged rows are kept,
-    the changed rows replace their old versions.  The replacement is checkpointed before
-    the write so the write never reads the folder it overwrites.  Replaying a batch
-    writes the same rows again, so a retried batch changes nothing."""
+def _merge_changed_partitions(table_path: str, keys: list[str], partition_of):
+    """foreachBatch sink for update-mode aggregations.
+
+    The batch holds the new full values of the groups that changed.  ``partition_of``
+    adds the table's partition columns (a function of the keys, so a group never moves).
+    Only the partitions the changed groups fall in are rewritten: their unchanged rows
+    are kept and the changed rows replace their old versions.  The replacement is
+    checkpointed before the write so the write never reads the folder it overwrites.
+    Replaying a batch writes the same rows again, so a retried batch changes nothing."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         checkpoint_root(spark)
-        changed = sinks.with_calendar_columns(batch, date_col).checkpoint()
-        months = [(r["year"], r["month"]) for r in changed.select("year", "month").distinct().collect()]
-        if not months:
+        changed = partition_of(batch).checkpoint()
+        parts = [c for c in changed.columns if c not in batch.columns]
+        touched = changed.select(*parts).distinct().collect()
+        if not touched:
             return
         replacement = changed
         if _exists(spark, table_path):
-            in_months = None
-            for y, m in months:
-                c = (F.col("year") == y) & (F.col("month") == m)
-                in_months = c if in_months is None else in_months | c
-            old = spark.read.parquet(table_path).where(in_months)
+            cond = None
+            for row in touched:
+                c = None
+                for p in parts:
+                    e = F.col(p).eqNullSafe(F.lit(row[p]))
+                    c = e if c is None else c & e
+                cond = c if cond is None else cond | c
+            old = spark.read.parquet(table_path).where(cond)
             kept = old.join(changed.select(*keys), keys, "left_anti")
             replacement = kept.unionByName(changed).checkpoint()
-        (replacement.hint("rebalance", "year", "month").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(table_path))
+        (replacement.hint("rebalance", *parts).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(table_path))
     return merge
 
 
+def _merge_changed_months(table_path: str, keys: list[str], date_col: str):
+    """Changed-partition merge for a table partitioned by year and month of ``date_col``."""
+    return _merge_changed_partitions(table_path, keys,
+                                     lambda df: sinks.with_calendar_columns(df, date_col, "month"))
+
+
+STATE_BUCKETS = 64
+
+
+def _merge_changed_buckets(table_path: str, keys: list[str], bucket_key: str, buckets: int = STATE_BUCKETS):
+    """Changed-partition merge for a table partitioned by a hash bucket of ``bucket_key``."""
+    return _merge_changed_partitions(
+        table_path, keys,
+        lambda df: df.withColumn("bucket", F.pmod(F.xxhash64(F.col(bucket_key)), F.lit(buckets)).cast("int")))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -128,17 +142,17 @@ def stream_task_states(events: DataFrame, table_path: str, checkpoint: str, avai
 
     Redelivered events are dropped by seq (kept in state, so copies in later batches are
     caught too); late events fold in because the fold only uses order-insensitive
-    aggregates over (event_time, seq)."""
+    aggregates over (event_time, seq).  Each micro-batch emits the attempts it changed;
+    the published table, partitioned by a hash bucket of run_id, is rewritten only in
+    the buckets of those runs."""
     unique = events.dropDuplicates(["seq"])
     states = history.task_run_states(unique)
-    writer = (states.writeStream.outputMode("complete").foreachBatch(_publish_complete(table_path))
+    writer = (states.writeStream.outputMode("update")
+              .foreachBatch(_merge_changed_buckets(table_path, history.ATTEMPT_KEY, "run_id"))
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
-def read_published(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest version published by a complete-mode stream."""
-    df = spark.read.parquet(table_path)
-    newest = df.agg(F.max("v").alias("v"))
-    return df.join(F.broadcast(newest), "v", "left_semi").drop("v")
-
+def read_bucketed(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current rows of a table kept by ``_merge_changed_buckets``."""
+    return spark.read.parquet(table_path).drop("bucket")

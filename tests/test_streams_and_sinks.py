@@ -83,7 +83,7 @@ def test_task_state_stream_counts_redelivered_events_once(spark, odd_dir):
     events.where(F.col("seq") % 2 == 1).write.mode("append").parquet(landing)
     events.write.mode("append").parquet(landing)
     streams.stream_task_states(streams.file_stream(spark, landing, TASK_EVENT_SCHEMA), table, ckpt)
-    assert rows(streams.read_published(spark, table)) == rows(history.task_run_states(events))
+    assert rows(streams.read_bucketed(spark, table)) == rows(history.task_run_states(events))
 
 
 def test_calendar_rewrite_replaces_only_present_months(spark, sf0001):
