@@ -242,6 +242,14 @@ def check_table_exists(spark: SparkSession, name: str, loader) -> DataFrame:
     return run_checks(df, name, [TableExists()])
 
 
+def check_catalog_table_exists(spark: SparkSession, name: str) -> DataFrame:
+    """table_exists for a table or view of the session catalog: PASS with its row count
+    (an empty table passes), FAIL when the catalog has no such table."""
+    if not spark.catalog.tableExists(name):
+        return missing_table_rows(spark, name, ["table_exists"], "not in the catalog")
+    return run_checks(spark.table(name), name, [TableExists()])
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

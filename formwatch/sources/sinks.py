@@ -130,3 +130,13 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for more in counts[1:]:
         out = out.unionByName(more)
     return out
+
+
+def catalog_row_counts(spark: SparkSession, database: str | None = None) -> DataFrame:
+    """table_name, row_count of every table and view listed in a catalog database."""
+    names = [t.name for t in spark.catalog.listTables(database)]
+    if not names:
+        return spark.createDataFrame([], "table_name string, row_count bigint")
+    qualified = {n: f"{database}.{n}" if database else n for n in names}
+    return table_row_counts({n: spark.table(q) for n, q in qualified.items()})
+

@@ -147,3 +147,16 @@ def test_layout_cluster_keeps_every_row(spark, odd_dir):
 def test_scope_prefilter_changes_nothing(spark, odd_dir):
     params = RunParams()
     assert rows(jobs.scoped(spark, odd_dir, params)) == rows(views.scope(jobs.trades(spark, odd_dir), params))
+
+
+def test_catalog_counts_and_existence(spark, sf0001):
+    from formwatch.operators import quality
+    jobs.trades(spark, sf0001).createOrReplaceTempView("trades_for_catalog_test")
+    spark.range(0).createOrReplaceTempView("empty_for_catalog_test")
+    counts = {r["table_name"]: r["row_count"] for r in sinks.catalog_row_counts(spark).collect()}
+    assert counts["trades_for_catalog_test"] == jobs.trades(spark, sf0001).count()
+    assert counts["empty_for_catalog_test"] == 0
+    ok = quality.check_catalog_table_exists(spark, "empty_for_catalog_test").first()
+    missing = quality.check_catalog_table_exists(spark, "no_such_table_for_test").first()
+    assert (ok["status"], ok["actual"]) == ("PASS", "0")
+    assert (missing["status"], missing["actual"]) == ("FAIL", None)
