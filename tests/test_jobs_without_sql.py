@@ -200,3 +200,51 @@ def test_misaligned_csv_round_trips_to_the_same_trades(spark, odd_dir):
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     back = csv_scan(spark, path, RAW_INSIDER_SCHEMA, null_value="\\\\N")
     assert Counter(map(tuple, silver_trades(back).collect())) == Counter(map(tuple, jobs.trades(spark, odd_dir).collect()))
+
+
+def _built_trades(spark, rows):
+    """Trades made up for a test: (company, insider, side, score) plus fixed filler."""
+    from datetime import date
+
+    from formwatch.sources.schemas import TRADE_SCHEMA
+    return spark.createDataFrame(
+        [("0000000001", c, date(2024, 6, 1), i, "Common Stock", date(2024, 5, 30), 10, 1.5, "P", s, 0.0, score)
+         for c, i, s, score in rows], TRADE_SCHEMA)
+
+
+def test_quantiles_on_built_rows_with_odd_scores(spark):
+    from formwatch.operators.views import confidence_score_quantiles
+    scores = [None, -1, 150, 150, 0, 100, 50, 50, 50, 99] + list(range(0, 100, 3))
+    rows = [("Made Up Co", "X", "A", s) for s in scores] + [("Only Nulls Co", "Y", "D", None)]
+    got = {r["company_name"]: r for r in confidence_score_quantiles(_built_trades(spark, rows)).collect()}
+    assert "Only Nulls Co" not in got
+    values = sorted(s for s in scores if s is not None)
+    n = len(values)
+    row = got["Made Up Co"]
+    assert row["n"] == n
+    for q, col in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.9, "p90")]:
+        v = row[col]
+        at_most, below = sum(x <= v for x in values), sum(x < v for x in values)
+        assert at_most >= q * n - (0.01 * n + 1) and below <= q * n + (0.01 * n + 1)
+
+
+def test_approx_insiders_on_built_rows(spark):
+    from formwatch.operators.views import approx_company_summary
+    rows = ([("No Names Co", None, "A", 60)] * 3 + [("One Name Co", "SOLO S", "D", 70)] * 4
+            + [("Many Co", f"INSIDER {i}", "A" if i % 2 else "a", 80) for i in range(200)])
+    got = {r["company_name"]: r for r in approx_company_summary(_built_trades(spark, rows)).collect()}
+    assert got["No Names Co"]["approx_insiders"] == 0
+    assert got["One Name Co"]["approx_insiders"] == 1
+    assert abs(got["Many Co"]["approx_insiders"] - 200) <= 10
+    assert (got["Many Co"]["total_buys"], got["Many Co"]["total_sells"]) == (100, 0)
+
+
+def test_sample_on_built_rows_keeps_copies_together(spark):
+    rows = [("Co", f"P {i}", "A", i % 100) for i in range(300)]
+    rows += rows[:50]  # exact copies
+    df = _built_trades(spark, rows)
+    kept = Counter(map(tuple, incremental.sample_rows(df, 0.5).collect()))
+    all_rows = Counter(map(tuple, df.collect()))
+    for row, count in kept.items():
+        assert count == all_rows[row]
+    assert incremental.sample_rows(df, 1.0).count() == df.count()
