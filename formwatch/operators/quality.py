@@ -326,3 +326,59 @@ def side_is_a_or_d() -> Column:
 def score_in_range(col: str, low: int = 0, high: int = 100) -> Column:
     """Valid when NULL (no score) or within [low, high]."""
     return F.col(col).isNull() | F.col(col).between(low, high)
+
+
+@dataclass(frozen=True)
+class Contract:
+    """A declared data contract: required columns, NULL limits (percent per column),
+    inclusive row bounds (None means no bound), closed value ranges and a unique key."""
+    required_columns: tuple[str, ...] = ()
+    null_limits: dict = field(default_factory=dict)
+    min_rows: int | None = None
+    max_rows: int | None = None
+    ranges: dict = field(default_factory=dict)
+    unique_key: tuple[str, ...] = ()
+
+    def checks(self) -> list[Check]:
+        out: list[Check] = [TableExists(), RequiredColumns(columns=list(self.required_columns))]
+        out += [NullRate(column=c, max_pct=p) for c, p in self.null_limits.items()]
+        if self.min_rows is not None or self.max_rows is not None:
+            out.append(RowCount(min_rows=self.min_rows or 0, max_rows=self.max_rows))
+        out += [NumericRange(column=c, low=lo, high=hi) for c, (lo, hi) in self.ranges.items()]
+        if self.unique_key:
+            out.append(UniqueKey(keys=list(self.unique_key)))
+        return out
+
+
+def check_contract(df: DataFrame, table: str, contract: Contract) -> DataFrame:
+    """Every check of the contract in one pass over the table, then a 'contract' row
+    that passes only if all others pass (its actual value: the number that failed)."""
+    return run_checks(df, table, contract.checks(), verdict="contract")
+
+
+# The contract declared for trades, as declared: it names columns the table does not
+# have (transaction_id, transaction_amount), so it fails on any silver trades table.
+DECLARED_TRADES_CONTRACT = Contract(
+    required_columns=("transaction_id", "company_name", "filing_date", "insider_name",
+                      "transaction_amount", "shares"),
+    null_limits={"transaction_id": 5.0, "company_name": 5.0, "filing_date": 5.0},
+    min_rows=100,
+)
+
+# Contracts on the columns the silver tables really have.
+TRADES_CONTRACT = Contract(
+    required_columns=("cik", "company_name", "filing_date", "insider_name", "security_title",
+                      "transaction_date", "shares", "price_per_share", "transaction_code",
+                      "acquired_disposed", "shares_after_transaction", "confidence_score"),
+    null_limits={"cik": 5.0, "company_name": 5.0, "filing_date": 5.0},
+    min_rows=100,
+    ranges={"confidence_score": (0, 100)},
+)
+HOLDINGS_CONTRACT = Contract(
+    required_columns=("cik", "company_name", "filing_date", "issuer_name", "security_class", "cusip",
+                      "market_value", "shares_amount", "shares_type", "conviction_score"),
+    null_limits={"cik": 5.0, "company_name": 5.0, "filing_date": 5.0},
+    min_rows=50,
+    ranges={"conviction_score": (0, 100)},
+    unique_key=("cik", "cusip", "filing_date"),
+)

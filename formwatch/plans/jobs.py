@@ -320,13 +320,6 @@ def layer_record_counts(spark: SparkSession, base_dir: str, params: RunParams =
 # Data quality -----------------------------------------------------------------------------
 
 TRADES_TABLE, HOLDINGS_TABLE = quality.TRADES_TABLE, quality.HOLDINGS_TABLE
-# The contract declared for trades: columns it requires and limits it sets.
-TRADE_CONTRACT = {
-    "required_columns": ["transaction_id", "company_name", "filing_date", "insider_name",
-                         "transaction_amount", "shares"],
-    "null_limits": {"transaction_id": 5.0, "company_name": 5.0, "filing_date": 5.0},
-    "min_rows": 100,
-}
 NULL_RATE_COLUMNS = ["cik", "company_name", "filing_date", "insider_name", "security_title",
                      "price_per_share", "acquired_disposed", "confidence_score"]
 
@@ -344,7 +337,8 @@ def required_columns_check(spark: SparkSession, base_dir: str) -> DataFrame:
     t = trades(spark, base_dir)
     return quality.run_checks(t, TRADES_TABLE, [
         quality.RequiredColumns(columns=TRADE_COLUMNS),
-        quality.RequiredColumns(columns=TRADE_CONTRACT["required_columns"], name="contract_required_columns"),
+        quality.RequiredColumns(columns=list(quality.DECLARED_TRADES_CONTRACT.required_columns),
+                                name="contract_required_columns"),
     ])
 
 
@@ -410,15 +404,10 @@ def orphan_keys(spark: SparkSession, base_dir: str) -> DataFrame:
                                "issuer_name", "company_name")
 
 
-def contract_check(spark: SparkSession, base_dir: str, contract: dict | None = None) -> DataFrame:
+def contract_check(spark: SparkSession, base_dir: str,
+                   contract: quality.Contract = quality.DECLARED_TRADES_CONTRACT) -> DataFrame:
     """Run the declared trade contract check by check, with an overall verdict."""
-    contract = contract or TRADE_CONTRACT
-    checks = [quality.TableExists(), quality.RequiredColumns(columns=contract["required_columns"])]
-    checks += [quality.NullRate(column=c, max_pct=p) for c, p in contract["null_limits"].items()]
-    checks.append(quality.RowCount(min_rows=contract["min_rows"], max_rows=contract.get("max_rows")))
-    for col, (lo, hi) in contract.get("ranges", {}).items():
-        checks.append(quality.NumericRange(column=col, low=lo, high=hi))
-    return quality.run_checks(trades(spark, base_dir), TRADES_TABLE, checks, verdict="contract")
+    return quality.check_contract(trades(spark, base_dir), TRADES_TABLE, contract)
 
 
 def quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -248,3 +248,18 @@ def test_sample_on_built_rows_keeps_copies_together(spark):
     for row, count in kept.items():
         assert count == all_rows[row]
     assert incremental.sample_rows(df, 1.0).count() == df.count()
+
+
+def test_contracts_on_real_columns_pass_and_fail_as_expected(spark, sf001, odd_dir):
+    from formwatch.operators import quality
+    for base in (sf001, odd_dir):
+        trades = quality.check_contract(jobs.trades(spark, base), "trades", quality.TRADES_CONTRACT)
+        got = {r["check_name"]: r["status"] for r in trades.collect()}
+        assert got["required_columns"] == "PASS" and got["null_rate_cik"] == "PASS"
+        # Out-of-range scores exist in the tables, so the range check and the verdict fail.
+        assert got["range_confidence_score"] == "FAIL" and got["contract"] == "FAIL"
+        holdings = {r["check_name"]: r for r in quality.check_contract(
+            jobs.holdings(spark, base), "holdings", quality.HOLDINGS_CONTRACT).collect()}
+        assert holdings["unique_cik_cusip_filing_date"]["status"] == "FAIL"
+        failed = sum(r["status"] != "PASS" for n, r in holdings.items() if n != "contract")
+        assert holdings["contract"]["actual"] == str(failed)
