@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from formwatch.functions.dates import utc_date
 from formwatch.functions.labels import is_buy, is_sell, name_key, sentiment_label, signal_strength
 from formwatch.functions.rounding import (exact_sum, half_up_ratio, mean_half_up_fraction,
                                           mean_half_up_whole, plain_decimal_text,
@@ -266,3 +267,34 @@ def insider_cluster_buying(scoped: DataFrame, days: int = 30, min_buyers: int =
             .select("company_name", F.col("day").alias("transaction_date"), "buyers_that_day",
                     F.col("active_buyers").cast("bigint").alias("active_buyers"),
                     (F.col("active_buyers") >= min_buyers).alias("is_cluster")))
+
+
+def filing_delays(trades: DataFrame, max_days: int = 2) -> DataFrame:
+    """Per company: trades with both dates, how many were filed more than ``max_days``
+    after the trade, their share (half up, 2 places), the longest and the mean delay in
+    days, and trades filed before their own transaction date (a data error)."""
+    lag = F.datediff("filing_date", "transaction_date")
+    dated = trades.where(F.col("filing_date").isNotNull() & F.col("transaction_date").isNotNull())
+    g = dated.groupBy("company_name").agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.count_if(lag > max_days).alias("late_trades"),
+        F.max(lag).alias("max_delay_days"),
+        F.sum(lag).alias("_s"),
+        F.count_if(lag < 0).alias("filed_before_trade"),
+    )
+    return g.select(
+        "company_name", "trades", "late_trades",
+        half_up_ratio(F.col("late_trades") * 100, "trades").alias("late_share"),
+        "max_delay_days", half_up_ratio("_s", "trades").alias("avg_delay_days"), "filed_before_trade")
+
+
+def late_arrivals(trades_with_ingest: DataFrame, min_days: int = 30) -> DataFrame:
+    """Per filing month: rows, rows loaded more than ``min_days`` after their filing date
+    (by the UTC date of ingest_time), and the longest such delay.  This is the overlap
+    an incremental load keyed on filing dates would have to re-read."""
+    delay = F.datediff(utc_date("ingest_time"), F.col("filing_date"))
+    dated = trades_with_ingest.where(F.col("filing_date").isNotNull())
+    return dated.groupBy(F.trunc("filing_date", "month").alias("filing_month")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(delay > min_days).alias("late_rows"),
+        F.max(delay).alias("max_delay_days"))

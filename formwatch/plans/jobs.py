@@ -187,6 +187,16 @@ def insider_cluster_buying(spark: SparkSession, base_dir: str, days: int = 30, m
     return views.insider_cluster_buying(scoped(spark, base_dir, params), days, min_buyers)
 
 
+def filing_delays(spark: SparkSession, base_dir: str, max_days: int = 2) -> DataFrame:
+    """Per company: how often insiders filed more than two days after trading."""
+    return views.filing_delays(trades(spark, base_dir), max_days)
+
+
+def late_arrivals(spark: SparkSession, base_dir: str, min_days: int = 30) -> DataFrame:
+    """Per filing month: rows loaded more than thirty days after their filing date."""
+    return views.late_arrivals(trades(spark, base_dir, keep=("ingest_time",)), min_days)
+
+
 def gold_view_refresh(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     """Publish the eight gold views under their names and report each view's row count."""
     stages.publish_gold_views(spark, trades(spark, base_dir), params)

@@ -8,7 +8,8 @@ from formwatch.plans.reference_sql import statement
 from compare import diff, run_duck, same
 
 ZONED = ["monthly_trend", "watermark_advance", "watermark_incremental_load", "task_run_states",
-         "error_records", "repair_records", "run_summary", "trade_upsert_merge", "declared_schema_append"]
+         "error_records", "repair_records", "run_summary", "trade_upsert_merge", "declared_schema_append",
+         "late_arrivals"]
 
 
 @pytest.fixture
