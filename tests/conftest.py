@@ -1,5 +1,8 @@
-import sys, os
+import os
+import sys
+
 sys.path.insert(0, os.path.dirname(__file__))
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 import os
 import tempfile
 
