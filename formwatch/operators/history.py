@@ -53,7 +53,8 @@ def finish_attempt_state(folded: DataFrame) -> DataFrame:
         "run_id", "task_name", "attempt", F.col("latest.task_type").alias("task_type"),
         F.col("latest.execution_order").alias("execution_order"), status.alias("status"),
         "start_time", end_time.alias("end_time"),
-        whole_seconds_between(F.col("start_time"), end_time).alias("duration_seconds"),
+        F.when(status == SKIPPED, F.lit(0).cast("bigint"))
+        .otherwise(whole_seconds_between(F.col("start_time"), end_time)).alias("duration_seconds"),
         *[F.col(f"latest.{c}").alias(c) for c in
           ["rows_processed", "rows_inserted", "rows_updated", "error_type", "error_message"]],
     )

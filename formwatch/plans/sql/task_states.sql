@@ -2,7 +2,8 @@
 SELECT run_id, task_name, attempt, task_type, execution_order, status,
        CAST(start_time AS TIMESTAMP) AS start_time,
        CAST(end_time AS TIMESTAMP) AS end_time,
-       CAST((epoch_us(end_time) - epoch_us(start_time)) // 1000000 AS BIGINT) AS duration_seconds,
+       CASE WHEN status = 'SKIPPED' THEN CAST(0 AS BIGINT)
+            ELSE CAST((epoch_us(end_time) - epoch_us(start_time)) // 1000000 AS BIGINT) END AS duration_seconds,
        rows_processed, rows_inserted, rows_updated, error_type, error_message
 FROM (
   SELECT run_id, task_name, attempt,
