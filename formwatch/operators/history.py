@@ -40,9 +40,7 @@ def fold_attempt_events(events: DataFrame) -> DataFrame:
     """Partial state per attempt: first and last event time and the fields of the
     latest event by (event_time, seq).  Duplicated events leave it unchanged."""
     latest = F.max_by(F.struct(*LATEST_FIELDS, "event_time"), F.struct("event_time", "seq"))
-    return events.groupBy(*ATTEMPT_KEY).agg(
-        F.min("event_time").alias("start_time"), latest.alias("latest"),
-        F.max(F.struct("event_time", "seq")).alias("latest_order"))
+    return events.groupBy(*ATTEMPT_KEY).agg(F.min("event_time").alias("start_time"), latest.alias("latest"))
 
 
 def finish_attempt_state(folded: DataFrame) -> DataFrame:
