@@ -99,7 +99,7 @@ def _merge_changed_months(table_path: str, keys: list[str], date_col: str):
                                      lambda df: sinks.with_calendar_columns(df, date_col, "month"))
 
 
-STATE_BUCKETS = 64
+STATE_BUCKETS = 16
 
 
 def _merge_changed_buckets(table_path: str, keys: list[str], bucket_key: str, buckets: int = STATE_BUCKETS):
