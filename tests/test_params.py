@@ -25,3 +25,13 @@ def test_environment_settings():
 def test_only_true_turns_incremental_mode_on():
     assert incremental_enabled("true") and incremental_enabled("TRUE") and incremental_enabled(" True ")
     assert not any(incremental_enabled(v) for v in ["yes", "1", "", None, "false"])
+
+
+def test_scale_settings_grow_with_the_input_and_stay_bounded():
+    from formwatch.session import scale_conf
+    small = scale_conf(total_cores=8, input_bytes=6 * 2**20)
+    large = scale_conf(total_cores=4000, input_bytes=100 * 2**40)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert int(large["spark.sql.shuffle.partitions"]) == 100_000
+    assert large["spark.sql.adaptive.enabled"] == "true"
+    assert int(large["spark.sql.files.maxPartitionBytes"]) == 256 * 2**20
