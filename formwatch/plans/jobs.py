@@ -199,7 +199,9 @@ def late_arrivals(spark: SparkSession, base_dir: str, min_days: int = 30) -> Dat
 
 def gold_view_refresh(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     """Publish the eight gold views under their names and report each view's row count."""
-    stages.publish_gold_views(spark, trades(spark, base_dir), params)
+    # The views read only the scope, so the lookback bound can prune the raw scan.
+    raw = prune_raw_filing_date(read_table(spark, base_dir, "insider_filings"), params.cutoff)
+    stages.publish_gold_views(spark, silver_trades(raw), params)
     return stages.gold_view_counts(spark, views.GOLD_VIEW_NAMES)
 
 
