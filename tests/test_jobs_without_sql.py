@@ -263,3 +263,27 @@ def test_contracts_on_real_columns_pass_and_fail_as_expected(spark, sf001, odd_d
         assert holdings["unique_cik_cusip_filing_date"]["status"] == "FAIL"
         failed = sum(r["status"] != "PASS" for n, r in holdings.items() if n != "contract")
         assert holdings["contract"]["actual"] == str(failed)
+
+
+def test_cluster_buying_matches_brute_force_at_window_edges(spark):
+    from datetime import date, timedelta
+
+    from formwatch.operators.views import insider_cluster_buying
+    from formwatch.sources.schemas import TRADE_SCHEMA
+    d0 = date(2024, 3, 1)
+    # Made-up buys: (company, insider, side, days after d0).
+    buys = [("Co A", "ANN", "A", 0), ("Co A", "BOB", "A", 10), ("Co A", "CAL", "A", 29),
+            ("Co A", "ANN", "A", 30), ("Co A", "BOB", "A", 40), ("Co A", "ANN", "A", 30),
+            ("Co A", None, "A", 5), ("Co A", "DEE", "a", 6), ("Co A", "EVE", "D", 7),
+            ("Co B", "ANN", "A", 100), ("Co B", "ANN", "A", 129), ("Co B", "ANN", "A", 130)]
+    rows = [("0000000001", c, d0 + timedelta(days=k + 2), i, "Common Stock", d0 + timedelta(days=k), 1, 1.0,
+             "P", s, 0.0, 70) for c, i, s, k in buys]
+    got = {(r["company_name"], r["transaction_date"]): (r["buyers_that_day"], r["active_buyers"], r["is_cluster"])
+           for r in insider_cluster_buying(spark.createDataFrame(rows, TRADE_SCHEMA), 30, 3).collect()}
+    valid = [(c, i, d0 + timedelta(days=k)) for c, i, s, k in buys if s == "A" and i is not None]
+    want = {}
+    for c, _, day in valid:
+        active = {i for c2, i, d in valid if c2 == c and day - timedelta(days=29) <= d <= day}
+        today = {i for c2, i, d in valid if c2 == c and d == day}
+        want[(c, day)] = (len(today), len(active), len(active) >= 3)
+    assert got == want
