@@ -51,28 +51,31 @@ def order_key(c: str | Column, dtype: T.DataType) -> Column:
     return c.cast("double")
 
 
-def _boundaries(keyed: DataFrame, col: str, buckets: int) -> list[float]:
+def _boundaries(keyed: DataFrame, cols: list[str], buckets: int) -> list[list[float]]:
+    """Split points of ``buckets`` quantile buckets for each column, from one pass."""
     probs = [i / buckets for i in range(1, buckets)]
-    row = keyed.agg(F.percentile_approx(col, probs, 1000).alias("q")).first()
-    qs = sorted(set(v for v in (row["q"] or []) if v is not None and math.isfinite(v)))
-    return [float("-inf"), *qs, float("inf")]
+    row = keyed.agg(*[F.percentile_approx(c, probs, 1000).alias(c) for c in cols]).first()
+    out = []
+    for c in cols:
+        qs = sorted(set(v for v in (row[c] or []) if v is not None and math.isfinite(v)))
+        out.append([float("-inf"), *qs, float("inf")])
+    return out
 
 
 def zorder_value(df: DataFrame, cols: list[str], bits: int = ZORDER_BITS) -> DataFrame:
-    """Add ``__z``: the interleaved bits of each key's quantile bucket.  Boundaries are
-    computed with one approximate-quantile aggregation per key (a few hundred numbers
-    reach the driver); bucketing runs in the JVM with a binary search."""
+    """Add ``__z``: the interleaved bits of each key's quantile bucket.  Boundaries come
+    from one approximate-quantile aggregation over all keys (a few hundred numbers per
+    key reach the driver); bucketing runs in the JVM with a binary search."""
     types = {f.name: f.dataType for f in df.schema.fields}
     keyed = df.withColumns({f"__o{i}": F.coalesce(order_key(c, types[c]), F.lit(float("-inf")))
                             for i, c in enumerate(cols)})
-    for i in range(len(cols)):
-        splits = _boundaries(keyed, f"__o{i}", 1 << bits)
+    n = len(cols)
+    for i, splits in enumerate(_boundaries(keyed, [f"__o{i}" for i in range(n)], 1 << bits)):
         if len(splits) < 3:
             splits = [float("-inf"), 0.0, float("inf")]
         keyed = Bucketizer(splits=splits, inputCol=f"__o{i}", outputCol=f"__b{i}",
                            handleInvalid="keep").transform(keyed)
     z = F.lit(0).cast("bigint")
-    n = len(cols)
     for bit in range(bits):
         for i in range(n):
             b = F.col(f"__b{i}").cast("bigint")
@@ -98,14 +101,15 @@ def rewrite_clustered(df: DataFrame, path: str, cols: list[str], partitions: int
     return path
 
 
-def table_statistics(spark: SparkSession, path: str, name_hint: str = "t") -> dict:
+def table_statistics(spark: SparkSession, path: str, name_hint: str = "t", scan: bool = True) -> dict:
     """Collect table-level statistics (row count, size in bytes) for the planner.
 
     The Parquet folder is registered as an external table in the session catalog and
-    analyzed; the statistics are read back from the catalog."""
+    analyzed; the statistics are read back from the catalog.  With ``scan=False`` only
+    the size is collected, from the file listing, without reading the data."""
     name = f"stats_{re.sub(r'[^A-Za-z0-9_]', '_', name_hint)}_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS" + ("" if scan else " NOSCAN"))
     try:
         rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Statistics'").collect()
     finally:

@@ -129,7 +129,7 @@ def optimize_tables(spark: SparkSession, tables: dict[str, str], root: str,
     files_before, files_after and the new location."""
     rows = []
     for name, path in tables.items():
-        before = layout.table_statistics(spark, path, name)
+        before = layout.table_statistics(spark, path, name, scan=False)
         files = layout.files_for(before["size_bytes"], target_bytes)
         target = f"{root}/optimized/{name}"
         layout.rewrite_clustered(spark.read.parquet(path), target, keys[name], files)
