@@ -70,7 +70,8 @@ def test_per_company_top_k_is_limited_before_the_shuffle(spark, sf0001):
 ALL_JOBS = ["company_summary", "kpi_summary", "ranked_positions", "rolling_activity",
             "insider_institution_convergence", "insider_cluster_buying", "layer_consistency_check",
             "orphan_keys", "run_summary", "run_task_timeline", "watermark_advance", "stale_sources",
-            "top_institutions", "sentiment_distribution", "score_histogram", "dedup_facts"]
+            "top_institutions", "sentiment_distribution", "score_histogram", "dedup_facts",
+            "filing_delays", "late_arrivals", "incremental_trade_ingest"]
 
 
 @pytest.mark.parametrize("name", ALL_JOBS)
