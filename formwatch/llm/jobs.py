@@ -17,7 +17,8 @@ from formwatch.llm.mixing import mix_sources
 from formwatch.llm.near_dedup import near_duplicates
 from formwatch.llm.passages import remove_repeated_passages
 from formwatch.llm.quality import score_quality
-from formwatch.llm.secrets import scan_secrets
+from formwatch.llm.repeated_bytes import remove_repeated_bytes
+from formwatch.llm.secret_scan import scan_secrets
 from formwatch.sources.readers import read_table
 
 BASE_SECRETS = ("assign", "access", "hex")
@@ -82,3 +83,9 @@ def web_archive_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = shared_folder(spark, "web-archive")
     directory = warc.write_archives(read_table(spark, base_dir, "pages"), folder)
     return warc.read_archives(directory, folder).drop("url", "payload")
+
+
+def repeated_bytes_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the bytes that a repeated string of 400 bytes covers."""
+    done = remove_repeated_bytes(read_table(spark, base_dir, "documents"))
+    return done.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
