@@ -10,9 +10,10 @@ of at least the threshold are linked, and linked documents form a group.
 2. Documents with the same set are one class from here on; its smallest id stands for it.
 3. Classes that agree in a band share a bucket.  Every member is compared with the
    bucket's smallest id only, and the links found give groups.
-4. Where a bucket still spans several groups, all members outside its largest group are
-   compared with the members of other groups.  So every pair that shares a bucket is
-   either connected already or compared, without listing all pairs of a bucket.
+4. Where a bucket still spans several groups, the members outside its largest group are
+   compared with the members of other groups.  Shingles that no other document there has
+   bound what a document can share, and pairs that can't reach the threshold are left out.
+   So every pair that shares a bucket is connected already, ruled out or compared.
 
 Each comparison counts both full sets exactly.  With the default 40 bands of 6 a pair
 right at similarity 0.8 is missed with probability 5e-6."""
@@ -114,6 +115,24 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, threshold_pct: int) -> DataF
             .where(linked("x", "y")).select("a", "b"))
 
 
+def sharable(members: DataFrame, sets: DataFrame, threshold_pct: int, passes: int = 3) -> DataFrame:
+    """(doc_id, sharable): how many shingles of a member (doc_id, n) others have too.
+
+    Members that can't reach the threshold with anyone are left out, and the others are
+    counted again without them.  Tokens of 32 bits do: a collision only loosens the bound."""
+    to_tokens = F.udf(lambda data: np.frombuffer(data, np.uint64).astype(np.uint32).view(np.int32).tolist(),
+                      "array<int>", useArrow=False)
+    for _ in range(passes):
+        tokens = sets.join(members.select("doc_id"), "doc_id", "left_semi").select(
+            "doc_id", F.explode(to_tokens("shingles")).alias("token"))
+        own = (tokens.groupBy("token").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+               .where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("own")))
+        members = stored(members.select("doc_id", "n").join(own, "doc_id", "left")
+                         .withColumn("sharable", F.col("n") - F.coalesce("own", F.lit(0)))
+                         .where(100 * F.col("sharable") >= threshold_pct * F.col("n")), "sharable-shingles")
+    return members.select("doc_id", "sharable")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold_pct: int = 80,
                     bands: int = 40, rows: int = 6, seed: int = 11) -> DataFrame:
     """doc_id, n_shingles, component_id (smallest doc_id of the group) and kept for every document."""
@@ -126,9 +145,6 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold_pct:
     shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("members")).where("members > 1")
     members = stored(entries.join(shared.select("bucket", "hub"), "bucket"), "bucket-members")
 
-    def comparable(n, m):  # a similarity of t needs sizes within t of each other
-        return (100 * F.least(n, m) >= threshold_pct * F.greatest(n, m))
-
     involved = members.select("doc_id").distinct()
     to_set = F.udf(lambda text: shingle_hashes(text, shingle_words).tobytes(), "binary", useArrow=False)
     sets = stored(documents.select("doc_id", "text").join(involved, "doc_id", "left_semi")
@@ -142,12 +158,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold_pct:
                .groupBy("bucket").agg(F.max_by("component", F.struct("size", "component")).alias("largest"),
                                       F.count("*").alias("groups")).where("groups > 1").select("bucket", "largest"))
     split = stored(grouped.join(largest, "bucket"), "split-buckets")
+    open_to = sharable(split.select("doc_id", "n").distinct(), sets, threshold_pct)
+    split = split.join(open_to, "doc_id")
     outside = split.where("component <> largest").select(
-        "bucket", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
+        "bucket", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"),
+        F.col("sharable").alias("sharable_a"))
+    most = F.least("sharable", "sharable_a")
     rest = (outside.join(split, "bucket")
-            .where((F.col("c_a") != F.col("component")) & comparable(F.col("n_a"), F.col("n"))
-                   & (F.col("a") != F.col("hub")) & (F.col("doc_id") != F.col("hub")))
+            .where((F.col("of_a") != F.col("component")) & (F.col("a") != F.col("hub")) & (F.col("doc_id") != F.col("hub"))
+                   & (100 * most >= threshold_pct * (F.col("n") + F.col("n_a") - most)))
             .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct())
+    rest = stored(rest, "pairs-left")
     more = linked_pairs(rest, sets, threshold_pct)
     components = connected_components(links.union(more)).withColumnRenamed("id", "class_id")
 

@@ -8,7 +8,7 @@ document or another; overlaps count, and matches never cross documents.
    Equal windows have equal anchors, so only contexts with the same anchor are compared.
 2. A context that occurs twice is repeated as a whole, without looking at its bytes.
 3. The other distinct contexts go to tasks by anchor.  Each task builds the run-compressed
-   Burrows-Wheeler transform of a few megabytes of contexts, samples the match lengths at
+   Burrows-Wheeler transform of some hundred kilobytes of contexts, samples the match lengths at
    the ends of its runs, and streams the matching statistics from them: between samples a
    match only gets shorter by one byte per step.  Long matches are marked.
 4. Anchors with more than ``max_contexts`` distinct contexts would not fit one task; their
@@ -31,7 +31,7 @@ from formwatch.llm.common import ship_package, stored, text_or_empty
 ANCHOR_BYTES = 64
 SEGMENT = 1 << 19  # window starts handled at a time in very long documents
 POSITION_BITS = np.uint64(20)
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 700_000
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -163,13 +163,13 @@ def match_contexts(batches: Iterator[pd.DataFrame], min_bytes: int) -> Iterator[
 
     waiting = None
     for batch in batches:
-        waiting = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
-        if waiting["bytes"].str.len().sum() >= CHUNK_BYTES:
-            last = waiting["anchor"] == waiting["anchor"].iloc[-1]
-            if not last.all():
-                yield flush(waiting[~last])
-                waiting = waiting[last].reset_index(drop=True)
-    if waiting is not None and len(waiting):
+        rows = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
+        # An anchor belongs to the chunk in which it begins.
+        before = rows["bytes"].str.len().cumsum().groupby(rows["anchor"]).transform("first")
+        chunks = [chunk for _, chunk in rows.groupby(before // CHUNK_BYTES)]
+        yield from map(flush, chunks[:-1])
+        waiting = chunks[-1]
+    if waiting is not None:
         yield flush(waiting)
 
 
@@ -191,7 +191,7 @@ def without_spans(text: str, spans: list) -> tuple[bytes, int, int]:
     return kept, len(data) - len(kept), runs
 
 
-def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 400, max_contexts: int = 3000) -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 400, max_contexts: int = 1500) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans (removed runs) and kept (the remaining bytes)."""
     ship_package(documents.sparkSession)
     texts = documents.select("doc_id", text_or_empty().alias("text"))
