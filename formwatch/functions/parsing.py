@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text exactly YYYY-MM-DD.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Decimal text: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -34,4 +34,8 @@ def parse_decimal(c: str | Column) -> Column:
 
 def parse_whole(c: str | Column, type_name: str = "bigint") -> Column:
     """Decimal text truncated toward zero to a whole number; NULL when out of range."""
-    return parse_decimal(c).try_cast(type_name)
+    number = parse_decimal(c)
+    digits = F.regexp_extract(_col(c), r"^[+-]?[0-9]+", 0)
+    # Digits are read as they stand: a double holds only whole numbers up to 2^53 exactly.
+    plain = F.when(digits == "", F.lit("0")).otherwise(digits).try_cast(type_name)
+    return F.when(number.isNotNull() & ~_col(c).rlike("[eE]"), plain).otherwise(number.try_cast(type_name))

@@ -39,14 +39,25 @@ def mean_half_up_whole(c: str | Column, places: int = 2) -> Column:
 
 
 def exact_sum(c: str | Column) -> Column:
-    """Aggregate: exact decimal sum of a fractional column (NULL when no values)."""
-    return F.sum(_col(c).cast(EXACT_DECIMAL))
+    """Aggregate: exact decimal sum of a fractional column; NULL when there are no values
+    or when one of them or the sum is too large for the decimal."""
+    c = _col(c)
+    exact = c.try_cast(EXACT_DECIMAL)
+    return F.when(F.count(exact) == F.count(c), F.try_sum(exact))
+
+
+def scaled_sum(c: str | Column, divisor: int, places: int) -> Column:
+    """Aggregate: sum / divisor rounded half up, from the double sum where no exact one exists."""
+    exact = F.round(exact_sum(c) / F.lit(divisor), places).cast("double")
+    return F.coalesce(exact, F.round(F.sum(_col(c)) / F.lit(divisor), places))
 
 
 def mean_half_up_fraction(c: str | Column, places: int = 2) -> Column:
-    """Aggregate: mean of a fractional column, summed exactly, rounded half up."""
+    """Aggregate: mean of a fractional column, summed exactly where the values
+    fit a decimal, rounded half up."""
     c = _col(c)
-    return F.round(F.try_divide(exact_sum(c), F.count(c)), places).cast("double")
+    exact = F.round(F.try_divide(exact_sum(c), F.count(c)), places).cast("double")
+    return F.coalesce(exact, F.round(F.avg(c), places))
 
 
 def round_half_up(c: str | Column, places: int = 2) -> Column:

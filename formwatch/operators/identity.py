@@ -4,8 +4,8 @@ Company ids that share a name, and names that share an id, belong to one identit
 chains of any length join.  Components are found by iterative minimum-label
 propagation over the distinct (cik, name) edges: every name takes the smallest label of
 its ids, then every id the smallest label of its names, until no label changes.  Each
-round is two joins and two partially aggregated group-bys over the edge list; labels
-are checkpointed each round so the plan does not grow with the number of rounds.
+round ends by replacing each label with its own label, which halves the way still to go
+in a long chain.  Labels are checkpointed each round so the plan does not grow.
 """
 
 from __future__ import annotations
@@ -26,24 +26,24 @@ def identity_edges(*sources: DataFrame) -> DataFrame:
     return edges.where(F.col("cik").isNotNull() & F.col("name").isNotNull()).distinct()
 
 
-def propagate_min_labels(edges: DataFrame, ids: DataFrame, max_rounds: int = 100) -> DataFrame:
+def propagate_min_labels(edges: DataFrame, ids: DataFrame) -> DataFrame:
     """(cik, group_id): the smallest cik of each id's component.  ``ids`` lists every id
     (ids without edges form their own component)."""
     checkpoint_root(edges.sparkSession)
     edges = edges.checkpoint()
     labels = ids.select("cik").distinct().withColumn("label", F.col("cik")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         name_label = edges.join(labels, "cik").groupBy("name").agg(F.min("label").alias("nl"))
         via_names = edges.join(name_label, "name").groupBy("cik").agg(F.min("nl").alias("cand"))
-        updated = (labels.join(via_names, "cik", "left")
-                   .select("cik", F.least("label", F.coalesce("cand", "label")).alias("label"))
-                   .checkpoint())
+        hooked = (labels.join(via_names, "cik", "left")
+                  .select("cik", F.least("label", F.coalesce("cand", "label")).alias("label")).checkpoint())
+        further = hooked.select(F.col("cik").alias("label"), F.col("label").alias("next"))
+        updated = hooked.join(further, "label").select("cik", F.col("next").alias("label")).checkpoint()
         changed = (updated.join(labels.withColumnRenamed("label", "old"), "cik")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = updated
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "group_id")
+            return labels.withColumnRenamed("label", "group_id")
 
 
 def company_identity_groups(edges: DataFrame, ids: DataFrame) -> DataFrame:

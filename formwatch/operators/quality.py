@@ -236,10 +236,11 @@ def missing_table_rows(spark: SparkSession, table: str, checks: list[str], error
 def check_table_exists(spark: SparkSession, name: str, loader) -> DataFrame:
     """PASS with the row count if ``loader()`` returns a readable table, else FAIL."""
     try:
-        df = loader()
+        # Counting the rows here finds unreadable files too; the result is a single row.
+        found = run_checks(loader(), name, [TableExists()])
+        return spark.createDataFrame(found.collect(), found.schema)
     except Exception as exc:  # a missing or unreadable table is a failed check
         return missing_table_rows(spark, name, ["table_exists"], type(exc).__name__)
-    return run_checks(df, name, [TableExists()])
 
 
 def check_catalog_table_exists(spark: SparkSession, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from formwatch.functions.dates import utc_month_start
 from formwatch.functions.labels import BEARISH, BULLISH, NEUTRAL, is_buy, is_sell, score_band
-from formwatch.functions.rounding import (EXACT_DECIMAL, exact_sum, half_up_ratio,
+from formwatch.functions.rounding import (EXACT_DECIMAL, exact_sum, half_up_ratio, scaled_sum,
                                           mean_half_up_fraction, mean_half_up_whole,
                                           plain_decimal_text, exact_product)
 
@@ -48,7 +48,10 @@ def institution_count(holdings: DataFrame) -> DataFrame:
 def total_aum(holdings: DataFrame) -> DataFrame:
     """'$' + total market value in billions (2 places, half up) + 'B'; NULL if no values."""
     billions = F.round(exact_sum("market_value") / F.lit(1_000_000_000), 2)
-    text = plain_decimal_text(billions)
+    # A sum beyond the exact decimals is shown from the double sum.
+    total = F.sum("market_value") / F.lit(1e9)
+    rough = F.when(total.isNotNull(), F.regexp_replace(F.format_string("%.2f", total), "0$", ""))
+    text = F.coalesce(plain_decimal_text(billions), rough)
     return holdings.agg(F.when(text.isNotNull(), F.concat(F.lit("$"), text, F.lit("B"))).alias("value"))
 
 
@@ -80,8 +83,7 @@ def top_institutions(holdings: DataFrame, k: int = 15) -> DataFrame:
     """Holders with the largest summed market value, in millions (1 place)."""
     g = (holdings.where(F.col("market_value").isNotNull())
          .groupBy(F.col("company_name").alias("Institution"))
-         .agg(F.round(exact_sum("market_value") / F.lit(1_000_000), 1).cast("double")
-              .alias("Portfolio_Value_M")))
+         .agg(scaled_sum("market_value", 1_000_000, 1).alias("Portfolio_Value_M")))
     return g.orderBy(F.col("Portfolio_Value_M").desc(), F.col("Institution").asc_nulls_last()).limit(k)
 
 

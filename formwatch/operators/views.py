@@ -108,7 +108,7 @@ def security_conviction(scoped: DataFrame) -> DataFrame:
         F.col("_max").cast("double").alias("max_conviction_score"),
         F.col("_min").cast("double").alias("min_conviction_score"),
         "latest_date",
-        half_up_ratio((F.col("_max") - F.col("_min")) * 100, "_max").alias("conviction_volatility"),
+        half_up_ratio((F.col("_max").cast("bigint") - F.col("_min")) * 100, "_max").alias("conviction_volatility"),
     )
 
 
@@ -227,13 +227,14 @@ def insider_institution_convergence(scoped: DataFrame, holdings: DataFrame, para
         F.col("conviction_score").isNotNull())
     holder = (recent.groupBy("issuer_name", "cik")
               .agg(F.sum("conviction_score").alias("s"), F.count("conviction_score").alias("n"),
-                   exact_sum("market_value").alias("mv"))
+                   exact_sum("market_value").alias("mv"), F.sum("market_value").alias("rough_mv"))
               .withColumn("company_key", name_key("issuer_name"))
               .where(F.col("company_key").isNotNull())
               .groupBy("company_key").agg(
                   F.count_distinct("cik").alias("holders"),
                   half_up_ratio(F.sum("s"), F.sum("n")).alias("avg_conviction"),
-                  F.sum("mv").cast("double").alias("market_value")))
+                  F.coalesce(F.when(F.count("mv") == F.count("rough_mv"), F.try_sum("mv")).cast("double"),
+                             F.sum("rough_mv")).alias("market_value")))
     return insider.join(holder, "company_key").select(
         "company_key", "trades", "buys", "sells", "holders", "avg_conviction", "market_value")
 

@@ -21,7 +21,7 @@ from formwatch.params import RunParams
 from formwatch.plans import stages
 from formwatch.session import checkpoint_root, new_run_folder
 from formwatch.sources import sinks
-from formwatch.sources.readers import INPUT_TABLES, read_table, table_preview as preview_rows
+from formwatch.sources.readers import INPUT_TABLES, read_table, table_path, table_preview as preview_rows
 from formwatch.sources.schemas import (HOLDING_SCHEMA, PIPELINE_RUN_SCHEMA, RAW_INSIDER_SCHEMA,
                                        TASK_EVENT_SCHEMA, TRADE_COLUMNS, TRADE_SCHEMA)
 from formwatch.sources.silver import (prune_raw_filing_date, silver_holdings, silver_trades,
@@ -184,7 +184,10 @@ def insider_institution_convergence(spark: SparkSession, base_dir: str, params:
 def insider_cluster_buying(spark: SparkSession, base_dir: str, days: int = 30, min_buyers: int = 3,
                            params: RunParams = DEFAULT) -> DataFrame:
     """Per company and buy day: distinct insiders buying within the trailing window, and whether they form a cluster."""
-    return views.insider_cluster_buying(scoped(spark, base_dir, params), days, min_buyers)
+    # The first days in range look back on buys that were filed before them.
+    earlier = params.with_(lookback_days=params.lookback_days + days)
+    bought = views.insider_cluster_buying(scoped(spark, base_dir, earlier), days, min_buyers)
+    return bought.where(F.col("transaction_date") >= F.lit(params.cutoff))
 
 
 def filing_delays(spark: SparkSession, base_dir: str, max_days: int = 2) -> DataFrame:
@@ -634,7 +637,7 @@ def repair_date_range(spark: SparkSession, base_dir: str, start: date = date(202
 # Streams ---------------------------------------------------------------------------------------
 
 def _insider_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return streams.file_stream(spark, base_dir, RAW_INSIDER_SCHEMA, glob="insider_filings.parquet")
+    return streams.table_stream(spark, table_path(base_dir, "insider_filings"), RAW_INSIDER_SCHEMA)
 
 
 def incremental_trade_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -658,16 +661,16 @@ def streaming_daily_sentiment(spark: SparkSession, base_dir: str, params: RunPar
     root = new_run_folder(spark, "streaming_daily_sentiment")
     ckpt = f"{checkpoint_root(spark)}/streaming_daily_sentiment-{root.rsplit('-', 1)[-1]}"
     streams.stream_daily_sentiment(_insider_stream(spark, base_dir), params, f"{root}/gold/sentiment", ckpt)
-    return streams.read_month_partitioned(spark, f"{root}/gold/sentiment")
+    return streams.read_month_partitioned(spark, f"{root}/gold/sentiment", sentiment(spark, base_dir, params).schema)
 
 
 def streaming_task_states(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep task attempt states current from the event feed, counting redelivered events once."""
     root = new_run_folder(spark, "streaming_task_states")
     ckpt = f"{checkpoint_root(spark)}/streaming_task_states-{root.rsplit('-', 1)[-1]}"
-    events = streams.file_stream(spark, base_dir, TASK_EVENT_SCHEMA, glob="task_events.parquet")
+    events = streams.table_stream(spark, table_path(base_dir, "task_events"), TASK_EVENT_SCHEMA)
     streams.stream_task_states(events, f"{root}/audit/task_states", ckpt)
-    return streams.read_bucketed(spark, f"{root}/audit/task_states")
+    return streams.read_bucketed(spark, f"{root}/audit/task_states", task_run_states(spark, base_dir).schema)
 
 
 # Identity, classification, layout and the nightly run ----------------------------------------

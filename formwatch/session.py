@@ -70,13 +70,12 @@ def scale_conf(total_cores: int, input_bytes: int, partition_bytes: int = 256 *
 
     Scan splits and post-shuffle partitions target ``partition_bytes`` each, which fits
     comfortably in an executor core's share of memory.  The initial shuffle partition
-    count is the larger of three waves over all cores and the input split count (capped
-    at 100,000); adaptive execution then coalesces small shuffle partitions toward the
+    count is the larger of three waves over all cores and the input split count; adaptive execution then coalesces small shuffle partitions toward the
     advisory size and splits skewed ones, so the initial count only has to be high
-    enough for the largest shuffle.  For 100 TB on 4,000 cores this gives 100,000
-    initial partitions of about 1 GB of input each, coalesced at run time."""
+    enough for the largest shuffle.  For 100 TB this gives about 400,000
+    initial partitions of 256 MB of input each, coalesced at run time."""
     splits = max(1, input_bytes // partition_bytes)
-    shuffle = min(100_000, max(3 * total_cores, splits))
+    shuffle = max(3 * total_cores, splits)
     return {
         **RECOMMENDED_CONF,
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),

@@ -22,18 +22,23 @@ from formwatch.sources.silver import silver_trades
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
-                glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the rows of files as they appear under ``path``."""
     reader = spark.readStream.schema(schema).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
 
 
+def table_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stream of a Parquet table, be it one file or a folder of part files.
+
+    A stream source takes a folder or a pattern; the pattern matches this path alone."""
+    return file_stream(spark, f"{path[:-1]}[{path[-1]}]", schema)
+
+
 def _run(writer, available_now: bool = True):
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
@@ -132,8 +137,11 @@ def stream_daily_sentiment(raw_stream: DataFrame, params: RunParams, table_path:
     return _run(writer, available_now)
 
 
-def read_month_partitioned(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current rows of a table kept by ``_merge_changed_months``."""
+def read_month_partitioned(spark: SparkSession, table_path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The current rows of a table kept by ``_merge_changed_months``; an empty frame
+    of ``schema``, if given, before its first batch."""
+    if schema is not None and not _exists(spark, table_path):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(table_path).drop("year", "month")
 
 
@@ -153,6 +161,9 @@ def stream_task_states(events: DataFrame, table_path: str, checkpoint: str, avai
     return _run(writer, available_now)
 
 
-def read_bucketed(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current rows of a table kept by ``_merge_changed_buckets``."""
+def read_bucketed(spark: SparkSession, table_path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The current rows of a table kept by ``_merge_changed_buckets``; an empty frame
+    of ``schema``, if given, before its first batch."""
+    if schema is not None and not _exists(spark, table_path):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(table_path).drop("bucket")
