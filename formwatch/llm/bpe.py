@@ -12,7 +12,7 @@ space.  Null and empty texts give no ids and decode to the empty text."""
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 
 import regex
@@ -98,10 +98,21 @@ class Codec:
         return self.tokenizer.decode(ids, skip_special_tokens=False)
 
 
-@lru_cache(maxsize=2)
-def codec(tokenizer_json: str) -> Codec:
-    """One per Python worker and tokenizer."""
-    return Codec(tokenizer_json)
+CODECS: dict[str, Codec] = {}
+
+
+def codec(digest: str, tokenizer_json: str) -> Codec:
+    """One per Python worker and tokenizer.
+
+    Every task brings its own copy of the JSON; finding the codec by digest saves comparing
+    megabytes for each row."""
+    if digest not in CODECS:
+        CODECS[digest] = Codec(tokenizer_json)
+    return CODECS[digest]
+
+
+def digest_of(tokenizer_json: str) -> str:
+    return sha256(tokenizer_json.encode()).hexdigest()
 
 
 def read_tokenizer(path: str) -> str:
@@ -113,12 +124,15 @@ def read_tokenizer(path: str) -> str:
 def encode(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     """Add ``ids``, the token ids of each whole text.  Rows reach Python in small batches."""
     ship_package(documents.sparkSession)
-    to_ids = F.udf(lambda text: codec(tokenizer_json).encode(text), "array<int>", useArrow=False)
+    digest = digest_of(tokenizer_json)
+    to_ids = F.udf(lambda text: codec(digest, tokenizer_json).encode(text), "array<int>", useArrow=False)
+    to_ids = to_ids.asNondeterministic()  # or Spark runs it again for every later use of the ids
     return documents.withColumn("ids", to_ids(text_or_empty()))
 
 
 def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     """Add ``decoded``, the text that the ids stand for."""
     ship_package(encoded.sparkSession)
-    to_text = F.udf(lambda ids: codec(tokenizer_json).decode(ids), "string", useArrow=False)
+    digest = digest_of(tokenizer_json)
+    to_text = F.udf(lambda ids: codec(digest, tokenizer_json).decode(ids), "string", useArrow=False)
     return encoded.withColumn("decoded", to_text("ids"))
