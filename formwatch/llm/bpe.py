@@ -73,15 +73,15 @@ class Codec:
 
     def encode_bytes(self, word: str) -> tuple[int, ...]:
         """Ids of a word that is spelled in the model's alphabet, fragment by fragment."""
-        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.inside]
-        if not cuts:
+        if self.inside.issuperset(map(str.__add__, word, word[1:])):
             return self.ends[word]
+        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.inside]
         middle = (self.middles[word[a:b]] for a, b in zip([0, *cuts], cuts))
         return (*chain.from_iterable(middle), *self.ends[word[cuts[-1]:]])
 
     def encode_chunk(self, chunk: str) -> tuple[int, ...]:
         """Ids of lower-case Latin text without white space."""
-        spelled = ("".join(map(self.alphabet.__getitem__, word.encode())) for word in self.find_words(chunk))
+        spelled = (word.encode().decode("latin-1").translate(self.alphabet) for word in self.find_words(chunk))
         return tuple(chain.from_iterable(map(self.encode_bytes, spelled)))
 
     def encode(self, text: str) -> list[int]:
