@@ -41,7 +41,8 @@ def dim_companies_all_sources(trades: DataFrame, holdings: DataFrame, data_date,
              .unionByName(holdings.select("cik", "company_name"))
              .where(F.col("cik").isNotNull()))
     if dedup:
-        pairs = pairs.groupBy("cik").agg(F.min("company_name").alias("company_name"))
+        # Spark sorts its input to take the minimum of texts; distinct pairs are few.
+        pairs = pairs.distinct().groupBy("cik").agg(F.min("company_name").alias("company_name"))
     return stamp_load(pairs, data_date, run_time)
 
 
@@ -60,6 +61,6 @@ def dim_insider_companies(trades: DataFrame) -> DataFrame:
 
 def dim_institutions(holdings: DataFrame) -> DataFrame:
     """One row per non-NULL holder cik with its smallest non-NULL name and a surrogate id."""
-    g = (holdings.where(F.col("cik").isNotNull())
+    g = (holdings.where(F.col("cik").isNotNull()).select("cik", "company_name").distinct()
          .groupBy("cik").agg(F.min("company_name").alias("company_name")))
     return g.select(surrogate_key("cik").alias("institution_id"), "cik", "company_name")

@@ -63,6 +63,11 @@ def task_run_states(events: DataFrame) -> DataFrame:
     return finish_attempt_state(fold_attempt_events(events))
 
 
+def current_runs(runs: DataFrame) -> DataFrame:
+    """The latest row of each run in the run table."""
+    return runs.groupBy("run_id").agg(F.max_by(F.struct(*runs.columns), "updated_at").alias("r")).select("r.*")
+
+
 def run_summary(states: DataFrame, runs: DataFrame, critical=DEFAULT_CRITICAL) -> DataFrame:
     """Per run of ``runs``: task outcome counts from each task's highest attempt,
     RUNNING / FAILED / SUCCESS status, end time, duration and the failed task list."""

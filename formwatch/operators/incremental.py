@@ -52,16 +52,15 @@ def watermark_advance(marks: DataFrame, arrivals: dict[str, DataFrame], now) ->
 
     ``arrivals`` maps a source table name to its rows (with ``ingest_time``).  Pairs fed
     by one of them advance to the greatest ingest_time that arrived after their mark,
-    with the number of such rows; other pairs keep their row.  The bookmarks are
-    broadcast against the arrivals (one row per pair), and the arrivals are reduced by a
-    partial aggregation before the only shuffle."""
+    with the number of such rows; other pairs keep their row.  The
+    bookmarks are one row per pair, and the arrivals are reduced by a partial aggregation."""
     cur = current_marks(marks)
     feeds = None
     for source, rows in arrivals.items():
         part = rows.select(F.lit(source).alias("source_table"), "ingest_time")
         feeds = part if feeds is None else feeds.unionByName(part)
     old = cur.select(*PAIR, F.col("last_processed_timestamp").alias("old_ts"))
-    fresh = (feeds.join(F.broadcast(old), "source_table")
+    fresh = (feeds.join(old, "source_table")
              .where(F.col("old_ts").isNull() | (F.col("ingest_time") > F.col("old_ts")))
              .groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n"), F.max("ingest_time").alias("max_ts")))
     fed = F.col("source_table").isin(*arrivals.keys())
@@ -220,13 +219,13 @@ def incremental_extract(source_rows: DataFrame, marks: DataFrame, source: str, t
     """Rows of ``source_rows`` newer than the current bookmark of (source, target); all
     rows when the pair has no mark or a NULL mark.
 
-    The mark is one row, broadcast against the rows.  When the bound should also prune
+    The mark is one row.  When the bound should also prune
     files and row groups, read the mark first and filter with a literal instead (as
     ``plans.jobs.watermark_incremental_load`` does)."""
     mark = (current_marks(marks)
             .where((F.col("source_table") == source) & (F.col("target_table") == target))
             .select(F.col("source_table").alias("__pair"), F.col("last_processed_timestamp").alias("__mark")))
     rows = source_rows.withColumn("__pair", F.lit(source))
-    joined = rows.join(F.broadcast(mark), "__pair", "left_outer")
+    joined = rows.join(mark, "__pair", "left_outer")
     return (joined.where(F.col("__mark").isNull() | (F.col(col) > F.col("__mark")))
             .drop("__pair", "__mark"))

@@ -243,12 +243,13 @@ def check_table_exists(spark: SparkSession, name: str, loader) -> DataFrame:
         return missing_table_rows(spark, name, ["table_exists"], type(exc).__name__)
 
 
-def check_catalog_table_exists(spark: SparkSession, name: str) -> DataFrame:
+def check_catalog_table_exists(spark: SparkSession, name: str, label: str | None = None) -> DataFrame:
     """table_exists for a table or view of the session catalog: PASS with its row count
-    (an empty table passes), FAIL when the catalog has no such table."""
+    (an empty table passes), FAIL when the catalog has no such table.  The result calls it
+    ``label`` if given."""
     if not spark.catalog.tableExists(name):
-        return missing_table_rows(spark, name, ["table_exists"], "not in the catalog")
-    return run_checks(spark.table(name), name, [TableExists()])
+        return missing_table_rows(spark, label or name, ["table_exists"], "not in the catalog")
+    return run_checks(spark.table(name), label or name, [TableExists()])
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

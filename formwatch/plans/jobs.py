@@ -43,6 +43,12 @@ def trades(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -> Da
     return silver_trades(read_table(spark, base_dir, "insider_filings"), keep)
 
 
+def trades_filed(spark: SparkSession, base_dir: str, start: date, end: date) -> DataFrame:
+    """Silver trades filed from ``start`` to ``end``; the bounds reach the scan."""
+    raw = prune_raw_filing_date(read_table(spark, base_dir, "insider_filings"), start, end)
+    return reports.date_range_filter(silver_trades(raw), start, end)
+
+
 def holdings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver holdings (filing date parsed, every raw row kept) read from the raw holding reports."""
     return silver_holdings(read_table(spark, base_dir, "holding_reports"))
@@ -106,7 +112,7 @@ def dedup_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_mode_filter(spark: SparkSession, base_dir: str, mode: str = "incremental",
                     params: RunParams = DEFAULT) -> DataFrame:
     """Silver trades a run must process for its mode: full history, the last seven days, or the last day."""
-    return incremental.run_mode_filter(trades(spark, base_dir), mode, params.as_of)
+    return trades_filed(spark, base_dir, *incremental.run_mode_range(mode, params.as_of))
 
 
 def sample_rows(spark: SparkSession, base_dir: str, fraction: float = 0.1) -> DataFrame:
@@ -251,14 +257,12 @@ def top_institutions(spark: SparkSession, base_dir: str, k: int = 15) -> DataFra
 
 def top_company_activity(spark: SparkSession, base_dir: str, k: int = 10, params: RunParams = DEFAULT) -> DataFrame:
     """Dashboard chart: companies with the most buys plus sells in the report date range."""
-    rows = reports.date_range_filter(trades(spark, base_dir), *_report_range(params))
-    return reports.top_company_activity(rows, k)
+    return reports.top_company_activity(trades_filed(spark, base_dir, *_report_range(params)), k)
 
 
 def daily_timeline(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     """Dashboard chart: buys, sells and trades per filing day in the report date range."""
-    rows = reports.date_range_filter(trades(spark, base_dir), *_report_range(params))
-    return reports.daily_timeline(rows)
+    return reports.daily_timeline(trades_filed(spark, base_dir, *_report_range(params)))
 
 
 def security_distribution(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
@@ -391,7 +395,8 @@ def schema_check(spark: SparkSession, base_dir: str) -> DataFrame:
     check = quality.SchemaMatch(expected=TRADE_SCHEMA, expected_label=f"schema of {TRADES_TABLE}")
     return quality.union_all([
         quality.run_checks(trades(spark, base_dir), TRADES_TABLE, [check]),
-        quality.run_checks(read_table(spark, base_dir, "insider_filings"), "insider_filings", [check]),
+        # Without the declared schema, which would supply columns that the file lacks.
+        quality.run_checks(spark.read.parquet(table_path(base_dir, "insider_filings")), "insider_filings", [check]),
     ])
 
 
@@ -441,8 +446,11 @@ def business_rule_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _suite_results(spark: SparkSession, base_dir: str, params: RunParams) -> DataFrame:
-    t = trades(spark, base_dir)
-    gold = stages.publish_gold_views(spark, t, params)
+    try:
+        t = trades(spark, base_dir)
+        gold = stages.publish_gold_views(spark, t, params)
+    except Exception as exc:  # a table that can't be read fails its checks, not the job
+        return stages.failed_suite(spark, type(exc).__name__)
     return stages.quality_suite(spark, t, gold, views.scope(t, params))
 
 
@@ -630,7 +638,8 @@ def repair_date_range(spark: SparkSession, base_dir: str, start: date = date(202
         cleaned.where(F.col("ingest_time") <= F.lit(loaded_before)).select(*TRADE_COLUMNS),
         f"{root}/silver/trades", "filing_date", "month")
     existing = spark.read.parquet(existing_path)
-    path = incremental.repair_partitions(spark, existing_path, existing, trades(spark, base_dir), start, end)
+    path = incremental.repair_partitions(spark, existing_path, existing,
+                                         trades_filed(spark, base_dir, start, end), start, end)
     return spark.read.parquet(path).select(*TRADE_COLUMNS)
 
 
@@ -705,5 +714,5 @@ def table_optimization(spark: SparkSession, base_dir: str) -> DataFrame:
 def nightly_run(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     """Run silver, gold, quality and layout in sequence, logging task events and the run's status."""
     root = new_run_folder(spark, "nightly_run")
-    return stages.nightly_run(spark, read_table(spark, base_dir, "insider_filings"),
-                              read_table(spark, base_dir, "holding_reports"), params, root)
+    return stages.nightly_run(spark, lambda: read_table(spark, base_dir, "insider_filings"),
+                              lambda: read_table(spark, base_dir, "holding_reports"), params, root)

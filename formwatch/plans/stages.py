@@ -8,6 +8,8 @@ taken with ``DataFrame.observe`` during the write, not by a second pass over the
 from __future__ import annotations
 
 import logging
+import traceback
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -82,6 +84,18 @@ def gold_view_counts(spark: SparkSession, names: list[str]) -> DataFrame:
     return quality.union_all(frames)
 
 
+# Views that must be published, with their names in the check results.
+CHECKED_VIEWS = {"company_summary": "gold_insider_summary_by_company", "kpi_summary": "gold_kpi_summary"}
+
+
+def failed_suite(spark: SparkSession, error: str) -> DataFrame:
+    """The standard checks as FAIL rows, for trades that cannot be read."""
+    summary, kpis = CHECKED_VIEWS.values()
+    return quality.union_all([quality.missing_table_rows(spark, table, checks, error) for table, checks in [
+        (quality.TRADES_TABLE, ["table_exists", "required_columns", "row_count", "null_keys"]),
+        (summary, ["table_exists", "layer_consistency"]), (kpis, ["table_exists"])]])
+
+
 def quality_suite(spark: SparkSession, trades: DataFrame, gold: dict[str, DataFrame],
                   scoped: DataFrame) -> DataFrame:
     """The standard post-load checks: fact table present, its columns present, not
@@ -94,8 +108,7 @@ def quality_suite(spark: SparkSession, trades: DataFrame, gold: dict[str, DataFr
         quality.RowCount(min_rows=1),
         quality.NullKeys(columns=["cik", "price_per_share"], how="all", name="null_keys"),
     ])
-    exists = [quality.run_checks(gold[v], f"gold_{n}", [quality.TableExists()])
-              for v, n in [("company_summary", "insider_summary_by_company"), ("kpi_summary", "kpi_summary")]]
+    exists = [quality.check_catalog_table_exists(spark, view, label) for view, label in CHECKED_VIEWS.items()]
     consistency = quality.layer_consistency(scoped, gold["company_summary"], "company_name", "scope")
     layer_row = consistency.select(
         F.lit("gold_insider_summary_by_company").alias("table_name"),
@@ -144,18 +157,20 @@ def _event(run_id, task, order, attempt, status, rows_processed=None, error=None
     now = datetime.now(timezone.utc)
     return (seq, run_id, task, "NOTEBOOK", order, attempt, status, now, rows_processed,
             rows_processed if status == history.SUCCESS else None, None,
-            type(error).__name__ if error else None, str(error)[:1000] if error else None,
-            repr(error) if error else None)
+            type(error).__name__ if error else None, str(error) if error else None,
+            "".join(traceback.format_exception(error)) if error else None)
 
 
-def nightly_run(spark: SparkSession, raw_trades: DataFrame, raw_holdings: DataFrame,
-                params: RunParams, root: str, run_mode: str = "incremental") -> DataFrame:
+def nightly_run(spark: SparkSession, raw_trades: Callable[[], DataFrame],
+                raw_holdings: Callable[[], DataFrame], params: RunParams, root: str, run_mode: str = "incremental") -> DataFrame:
     """The orchestrated daily run: silver, gold, quality and layout in sequence.
 
     Each task appends RUNNING and SUCCESS / FAILED events to the task event log; when
     silver or gold fails the later tasks are SKIPPED.  A failed quality or layout task
-    does not stop the run.  The run's final state is folded from the event log, exactly
-    as for any other run, and returned with its run header."""
+    does not stop the run.  The inputs are opened by the silver task, so a missing one is
+    a logged failure.  The run's final state is folded from the event log, exactly as for
+    any other run, and returned with its run header.  The run table gets a row when the run
+    starts and one with its final status; ``history.current_runs`` gives the latest."""
     started = datetime.now(timezone.utc)
     run_id = started.strftime("%Y%m%d_%H%M%S") + "_nightly"
     events_path, runs_path = f"{root}/audit/task_events", f"{root}/audit/pipeline_runs"
@@ -176,8 +191,8 @@ def nightly_run(spark: SparkSession, raw_trades: DataFrame, raw_holdings: DataFr
         return seq[0]
 
     def silver():
-        t = load_insider_silver(spark, raw_trades, root)
-        h = load_holdings_silver(spark, raw_holdings, root)
+        t = load_insider_silver(spark, raw_trades(), root)
+        h = load_holdings_silver(spark, raw_holdings(), root)
         state.update(t)
         state.update(h)
         return spark.read.parquet(t[TRADES]).count()
@@ -193,7 +208,8 @@ def nightly_run(spark: SparkSession, raw_trades: DataFrame, raw_holdings: DataFr
         results = quality_suite(spark, trades, state["gold"], state["scope"])
         sinks.write_append(history.quality_history_rows(results, run_id, params.as_of, datetime.now(timezone.utc)),
                            f"{root}/audit/check_history", ["execution_date"])
-        return results.count()
+        written = spark.read.parquet(f"{root}/audit/check_history")
+        return written.where(F.col("run_id") == run_id).count()
 
     def optimization():
         tables = {k: state[k] for k in (TRADES, HOLDINGS, COMPANIES, INSIDERS, INSTITUTIONS)}
@@ -219,4 +235,10 @@ def nightly_run(spark: SparkSession, raw_trades: DataFrame, raw_holdings: DataFr
     runs = spark.read.parquet(runs_path).select("run_id", "execution_date", "environment", "run_mode",
                                                 "start_time", F.lit(None).cast("string").alias("triggered_by"),
                                                 "end_time")
-    return history.run_summary(states, runs).where(F.col("run_id") == run_id)
+    summary = history.run_summary(states, runs).where(F.col("run_id") == run_id)
+    ended = datetime.now(timezone.utc)
+    final = summary.select("status", "total_tasks", "successful_tasks", "failed_tasks", "skipped_tasks")
+    sinks.append_declared(header.drop("end_time").crossJoin(final), runs_path, PIPELINE_RUN_SCHEMA,
+                          {"end_time": ended, "duration_seconds": int((ended - started).total_seconds()),
+                           "created_at": started, "updated_at": ended}, partition_by=["execution_date"])
+    return summary

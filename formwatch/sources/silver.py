@@ -83,12 +83,13 @@ def warn_on_null_keys(null_keys: int, table: str) -> None:
         log.warning("%s holds %d rows with a NULL cik", table, null_keys)
 
 
-def prune_raw_filing_date(raw: DataFrame, start) -> DataFrame:
-    """Keep raw rows whose filing_date text can parse to a date on or after ``start``.
+def prune_raw_filing_date(raw: DataFrame, start, end=None) -> DataFrame:
+    """Keep raw rows whose filing_date text can parse to a date from ``start`` to ``end``.
 
     A parsed date is only produced from text exactly YYYY-MM-DD, and for such text the
     string order is the date order, so ``parsed >= start`` implies ``text >= 'start'``.
     This extra predicate on the raw column changes no result, but unlike a predicate on
     the parsed value it reaches the Parquet scan, where row-group statistics can skip
     data loaded long before the window."""
-    return raw.where(F.col("filing_date") >= F.lit(start.isoformat()))
+    raw = raw.where(F.col("filing_date") >= F.lit(start.isoformat()))
+    return raw if end is None else raw.where(F.col("filing_date") <= F.lit(end.isoformat()))

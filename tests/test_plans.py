@@ -92,3 +92,9 @@ def test_name_normalization_runs_after_aggregation(spark, sf0001):
     for i, line in enumerate(lines):
         if line.startswith("ArrowEvalPython"):
             assert any(x.startswith("HashAggregate") for x in lines[i + 1:])
+
+
+@pytest.mark.parametrize("name", ["run_mode_filter", "daily_timeline", "top_company_activity"])
+def test_both_date_bounds_reach_the_scan(spark, sf0001, name):
+    text = plan(getattr(jobs, name)(spark, sf0001))
+    assert "GreaterThanOrEqual(filing_date,2024-" in text and "LessThanOrEqual(filing_date,2024-12-31)" in text
