@@ -23,12 +23,14 @@ def scans(text: str) -> int:
 SCOPE_JOBS = ["company_summary", "high_activity_insiders", "scored_transactions", "insider_sentiment",
               "security_conviction", "kpi_summary", "trade_signals", "insider_positions",
               "ranked_positions", "rolling_activity", "insider_cluster_buying"]
+# The first cluster days look back on 30 more days of buys.
+SCAN_FROM = {"insider_cluster_buying": "2023-12-02"}
 
 
 @pytest.mark.parametrize("name", SCOPE_JOBS)
 def test_lookback_bound_reaches_the_scan(spark, sf0001, name):
     text = plan(getattr(jobs, name)(spark, sf0001))
-    assert "GreaterThanOrEqual(filing_date,2024-01-01)" in text
+    assert f"GreaterThanOrEqual(filing_date,{SCAN_FROM.get(name, '2024-01-01')})" in text
 
 
 @pytest.mark.parametrize("name", SCOPE_JOBS + ["null_rate_check", "contract_check", "monthly_trend"])
