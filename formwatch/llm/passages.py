@@ -1,11 +1,12 @@
-"""Remove passages that documents repeat from each other.
+"""Remove lines and passages that documents repeat from each other.
 
-Passages are compared by windows of words, in lower case and whatever white space is
+Lines are compared whole, however short; empty ones stay.  Passages are compared by windows of words, in lower case and whatever white space is
 between them.  A text has too many windows to compare them all, so of every ``SPREAD``
 neighbouring ones the one with the smallest hash is taken.  The words alone decide that:
 a passage gives the same windows wherever it was pasted, also into the middle of a line.
 Every repeated passage of at least ``min_words`` words is found, and all of it is removed but
-for less than ``SPREAD`` words at either end.
+for less than ``SPREAD`` words at either end.  Inside lines, repeats shorter than a window
+(``min_words - SPREAD + 1`` words) stay; those in between may go.
 
 Of equal units the earliest one (smallest doc_id, then position) stays; the others are
 removed.  Null counts as empty text; a document without repeats keeps its text as it is.
@@ -39,15 +40,23 @@ def run_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def repeatable_units(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start and end of the windows that stand for the text's passages."""
+    """Hash, start and end of the text's lines and of the windows that stand for its passages."""
     # U+0130 is the one letter whose lower case is longer.
     codes = np.frombuffer(text.replace("\u0130", "i").lower().encode("utf-32-le"), np.uint32).astype(np.uint64)
     space = (codes == 32) | (codes >= 9) & (codes <= 13)
     edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
-    if len(starts) < min_words:
+    if not len(starts):
         return (np.empty(0, np.int64),) * 3
     words = run_hashes(np.where(space, np.uint64(0), codes), starts)
+    breaks = np.flatnonzero(codes == 10) + 1
+    line_of_word = np.searchsorted(breaks, starts, side="right")
+    first_words = np.flatnonzero(np.diff(line_of_word, prepend=-1))
+    line, bounds = line_of_word[first_words], np.concatenate([[0], breaks, [len(codes)]])
+    # Lines and windows have different hashes, so that each is compared with its like only.
+    lines = mixed(~run_hashes(words, first_words)).view(np.int64), bounds[line], bounds[line + 1]
+    if len(words) < min_words:
+        return lines
     width = min_words - SPREAD + 1
     n = len(words) - width + 1
     windows = np.zeros(n, np.uint64)
@@ -59,7 +68,8 @@ def repeatable_units(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray,
     around = np.pad(least, SPREAD - 1)
     taken = np.flatnonzero(windows == np.max([around[i:i + n] for i in range(SPREAD)], axis=0))
     ends = ends + (np.append(codes, 0)[ends] == 32)
-    return windows[taken].view(np.int64), starts[taken], ends[taken + width - 1]
+    passages = windows[taken].view(np.int64), starts[taken], ends[taken + width - 1]
+    return tuple(np.concatenate(both) for both in zip(lines, passages))
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
