@@ -7,18 +7,19 @@ documents, and the labels it is sure of join the other model's training rows.  L
 models' log-odds are calibrated together on labelled rows that neither has seen, which
 gives one probability of good quality.
 
-Only the training rows are bounded: ``max_labelled`` labelled and ``max_pool`` unlabelled
-documents, chosen by a hash of their id.  Every document is scored, in one pass and
-without a shuffle.  Null text counts as empty, null metadata as a value of its own.  If the
-labels lack one of the two classes there is nothing to learn: every document is accepted
-with a score of 1."""
+Only the training rows are bounded: ``max_labelled`` labelled documents of each class and
+``max_pool`` unlabelled ones, chosen by a hash of their id.  A rare class is thus learnt from
+as many rows as it has; weights restore the classes' shares, so that scores stay
+probabilities.  Every document is scored, in one pass and without a shuffle.  Null text
+counts as empty, null metadata as a value of its own.  If no document is labelled with one
+of the two classes there is nothing to learn: every document is accepted with a score of 1."""
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formwatch.llm.common import stored, text_or_empty
@@ -55,7 +56,7 @@ def with_views(documents: DataFrame) -> DataFrame:
 
 
 def fit_view(view: str, rows: DataFrame):
-    model = LogisticRegression(featuresCol=view, labelCol="label", regParam=0.001, maxIter=20)
+    model = LogisticRegression(featuresCol=view, labelCol="label", weightCol="weight", regParam=0.001, maxIter=20)
     model.setRawPredictionCol(f"{view}_raw").setProbabilityCol(f"{view}_p").setPredictionCol(f"{view}_label")
     return model.fit(rows)
 
@@ -64,6 +65,27 @@ def log_odds(view: str) -> Column:
     return vector_to_array(f"{view}_raw")[1]
 
 
+def labelled_sample(documents: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame | None:
+    """doc_id, label, weight, known and held: up to ``max_labelled`` documents of each class.
+
+    A quarter of each class is held out, at least one document; a class's only document is
+    on both sides.  None if a class has no document."""
+    usable = stored(labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label"))
+                    .join(documents.select("doc_id"), "doc_id", "left_semi"), "labels")
+    sizes = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
+    if len(sizes) < 2:
+        return None
+    by_hash = F.xxhash64(F.lit(3), "doc_id")
+    taken = {label: min(n, max_labelled) for label, n in sizes.items()}
+    per_row = sum(taken.values()) / sum(sizes.values())
+    good, bad = (usable.where(F.col("label") == label).orderBy(by_hash, "doc_id").limit(max_labelled)
+                 .withColumns({"weight": F.lit(sizes[label] / taken[label] * per_row), "only": F.lit(taken[label] == 1)})
+                 for label in (1.0, 0.0))
+    held = F.row_number().over(Window.partitionBy("label").orderBy(by_hash, "doc_id")) % 4 == 2
+    return good.union(bad).withColumn("held", held).select(
+        "doc_id", "label", "weight", (~F.col("held") | F.col("only")).alias("known"), (F.col("held") | F.col("only")).alias("held"))
+
+
 def score_quality(documents: DataFrame, labels: DataFrame, rounds: int = 2, sure: float = 0.95,
                   accept_from: float = 0.5, max_labelled: int = 5000, max_pool: int = 5000,
                   keep_columns: bool = False) -> DataFrame:
@@ -71,22 +93,18 @@ def score_quality(documents: DataFrame, labels: DataFrame, rounds: int = 2, sure
 
     With ``keep_columns`` the documents' own columns come first, and the others follow.
     ``labels`` has doc_id and quality (1 good, 0 bad)."""
-    by_hash = F.xxhash64(F.lit(3), "doc_id")
-    labelled = (labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label"))
-                .orderBy(by_hash, "doc_id").limit(max_labelled))
+    labelled = labelled_sample(documents, labels, max_labelled)
+    if labelled is None:
+        none = F.lit(None).cast("double")
+        return documents.select(*(documents.columns if keep_columns else ["doc_id"]), none.alias("text_score"), none.alias("page_score"),
+                                F.lit(1.0).alias("score"), F.lit(True).alias("accepted"))
     pool = documents.select("doc_id").orderBy(F.xxhash64(F.lit(4), "doc_id"), "doc_id").limit(max_pool)
-    chosen = stored(labelled.join(pool, "doc_id", "full"), "training-ids")
-    # At most max_labelled + max_pool ids: small enough for every executor.
+    chosen = stored(labelled.join(pool, "doc_id", "full").fillna(1.0, "weight"), "training-ids")
+    # At most 2 * max_labelled + max_pool ids: small enough for every executor.
     rows = stored(with_views(documents.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi"))
                   .drop("document").join(F.broadcast(chosen), "doc_id"), "training-rows").coalesce(4)
-    held_out = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(4)) == 0
-    known, unknown = rows.where(F.col("label").isNotNull() & ~held_out), rows.where(F.col("label").isNull())
-    held = rows.where(F.col("label").isNotNull() & held_out)
+    known, held, unknown = rows.where("known"), rows.where("held"), rows.where("label is null")
     own = [F.col("document")[c].alias(c) for c in documents.columns] if keep_columns else ["doc_id"]
-    if min(known.select("label").distinct().count(), held.select("label").distinct().count()) < 2:
-        none = F.lit(None).cast("double")
-        return documents.select(*(documents.columns if keep_columns else ["doc_id"]), none.alias("text_score"), none.alias("page_score"),
-                                F.lit(1.0).alias("score"), F.lit(True).alias("accepted"))
 
     views = ("text_view", "page_view")
     training = {view: known for view in views}
@@ -104,7 +122,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, rounds: int = 2, sure
         rows = rows.withColumns({"text_score": log_odds("text_view"), "page_score": log_odds("page_view")})
         return VectorAssembler(inputCols=["text_score", "page_score"], outputCol="scores").transform(rows)
 
-    calibration = LogisticRegression(featuresCol="scores", labelCol="label", regParam=0.001).fit(both(held))
+    calibration = LogisticRegression(featuresCol="scores", labelCol="label", weightCol="weight", regParam=0.001).fit(both(held))
     scored = calibration.transform(both(with_views(documents)))
     return (scored.select(*own, "text_score", "page_score", vector_to_array("probability")[1].alias("score"))
             .withColumn("accepted", F.col("score") >= accept_from))
