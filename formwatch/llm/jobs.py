@@ -1,7 +1,7 @@
 """The text jobs with their production parameters, each over its whole input table.
 
 Every function takes a session and the folder that holds the tables (``documents``,
-``pages``, ``labels`` as Parquet)."""
+``pages``, ``labels``, ``benchmark``, ``embeddings`` as Parquet)."""
 
 from __future__ import annotations
 
@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from formwatch.llm import bpe, warc
 from formwatch.llm.common import shared_folder
 from formwatch.llm.exact_dedup import DigestIndex
+from formwatch.llm.hard_negatives import mine_hard_negatives
+from formwatch.llm.license_scan import NOTICES, scan_licenses
 from formwatch.llm.mixing import mix_sources
 from formwatch.llm.near_dedup import near_duplicates
 from formwatch.llm.passages import remove_repeated_passages
 from formwatch.llm.quality import score_quality
+from formwatch.llm.ranked_search import search_documents
 from formwatch.llm.repeated_bytes import remove_repeated_bytes
 from formwatch.llm.secret_scan import scan_secrets
 from formwatch.sources.readers import read_table
@@ -89,3 +92,31 @@ def repeated_bytes_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the bytes that a repeated string of 400 bytes covers."""
     done = remove_repeated_bytes(read_table(spark, base_dir, "documents"))
     return done.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licences that every document names: where the short notices stand, and all labels found."""
+    found = scan_licenses(read_table(spark, base_dir, "documents"))
+    notices = F.filter("places", lambda p: p["label"].isin(*(t.label for t in NOTICES)))
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+
+    return found.withColumn("notices", notices).select(
+        "doc_id", "n_words", F.size("notices").cast("long").alias("n_base"),
+        F.array_min("notices")["start"].cast("long").alias("first_word"),
+        F.array_max("notices")["start"].cast("long").alias("last_word"),
+        labels(F.col("notices")).alias("base_labels"), labels(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: p["likeness"])), F.lit(0.0)).alias("score"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, among all documents."""
+    return search_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def hard_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, with a seventh of the labels moved on by one."""
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, base_dir, "embeddings").withColumn("label", noisy)
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
