@@ -16,13 +16,13 @@ of the two classes there is nothing to learn: every document is accepted with a
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formwatch.llm.common import stored, text_or_empty
+from formwatch.llm.common import shared_folder, stored, text_or_empty
 
 TEXT_FEATURES = 4096
 PAGE_FEATURES = 256
@@ -55,10 +55,20 @@ def with_views(documents: DataFrame) -> DataFrame:
     return described.select("doc_id", "document", "text_view", "page_view")
 
 
+def fitted(estimator: LogisticRegression, rows: DataFrame):
+    """The fitted model, saved and loaded again.
+
+    A freshly fitted one drags its training summary along, and with it the session, which
+    can't be sent to executors once a job in it has observed metrics."""
+    path = shared_folder(rows.sparkSession, "quality-model")
+    estimator.fit(rows).save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def fit_view(view: str, rows: DataFrame):
     model = LogisticRegression(featuresCol=view, labelCol="label", weightCol="weight", regParam=0.001, maxIter=20)
     model.setRawPredictionCol(f"{view}_raw").setProbabilityCol(f"{view}_p").setPredictionCol(f"{view}_label")
-    return model.fit(rows)
+    return fitted(model, rows)
 
 
 def log_odds(view: str) -> Column:
@@ -88,15 +98,16 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_labelled: int)
 
 def score_quality(documents: DataFrame, labels: DataFrame, rounds: int = 2, sure: float = 0.95,
                   accept_from: float = 0.5, max_labelled: int = 5000, max_pool: int = 5000,
-                  keep_columns: bool = False) -> DataFrame:
+                  keep_document: bool = False) -> DataFrame:
     """doc_id, text_score and page_score (log-odds of each view), score and accepted.
 
-    With ``keep_columns`` the documents' own columns come first, and the others follow.
+    With ``keep_document`` the whole row of the document comes first instead of its id, as the
+    struct ``document``, so that its columns may have any names.
     ``labels`` has doc_id and quality (1 good, 0 bad)."""
     labelled = labelled_sample(documents, labels, max_labelled)
     if labelled is None:
         none = F.lit(None).cast("double")
-        return documents.select(*(documents.columns if keep_columns else ["doc_id"]), none.alias("text_score"), none.alias("page_score"),
+        return documents.select(F.struct("*").alias("document") if keep_document else F.col("doc_id"), none.alias("text_score"), none.alias("page_score"),
                                 F.lit(1.0).alias("score"), F.lit(True).alias("accepted"))
     pool = documents.select("doc_id").orderBy(F.xxhash64(F.lit(4), "doc_id"), "doc_id").limit(max_pool)
     chosen = stored(labelled.join(pool, "doc_id", "full").fillna(1.0, "weight"), "training-ids")
@@ -104,7 +115,6 @@ def score_quality(documents: DataFrame, labels: DataFrame, rounds: int = 2, sure
     rows = stored(with_views(documents.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi"))
                   .drop("document").join(F.broadcast(chosen), "doc_id"), "training-rows").coalesce(4)
     known, held, unknown = rows.where("known"), rows.where("held"), rows.where("label is null")
-    own = [F.col("document")[c].alias(c) for c in documents.columns] if keep_columns else ["doc_id"]
 
     views = ("text_view", "page_view")
     training = {view: known for view in views}
@@ -122,7 +132,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, rounds: int = 2, sure
         rows = rows.withColumns({"text_score": log_odds("text_view"), "page_score": log_odds("page_view")})
         return VectorAssembler(inputCols=["text_score", "page_score"], outputCol="scores").transform(rows)
 
-    calibration = LogisticRegression(featuresCol="scores", labelCol="label", weightCol="weight", regParam=0.001).fit(both(held))
+    calibration = fitted(LogisticRegression(featuresCol="scores", labelCol="label", weightCol="weight", regParam=0.001), both(held))
     scored = calibration.transform(both(with_views(documents)))
-    return (scored.select(*own, "text_score", "page_score", vector_to_array("probability")[1].alias("score"))
+    return (scored.select("document" if keep_document else "doc_id", "text_score", "page_score", vector_to_array("probability")[1].alias("score"))
             .withColumn("accepted", F.col("score") >= accept_from))
