@@ -2,7 +2,10 @@
 the sources to their target weights, and tokenize what is left.
 
 Every stage takes (session, documents, tables folder) and returns a DataFrame; all but the
-last return the columns of ``documents``."""
+last return the columns of ``documents``, whatever their names.
+
+What a stage decides is a list of ids, which is joined with the documents by sorting both:
+the same plan at every size, with one shuffle of the texts and nothing broadcast."""
 
 from __future__ import annotations
 
@@ -21,26 +24,30 @@ from formwatch.sources.readers import read_table
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return score_quality(docs, read_table(spark, sf_dir, "labels"), keep_columns=True).where("accepted").select(docs.columns)
+    scored = score_quality(docs, read_table(spark, sf_dir, "labels"), keep_document=True)
+    return scored.where("accepted").select("document.*")
+
+
+def with_ids(docs: DataFrame, ids: DataFrame, label: str) -> DataFrame:
+    return docs.join(stored(ids.select("doc_id"), label).hint("merge"), "doc_id", "left_semi").select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text."""
-    kept = stored(DigestIndex.new(spark).add(docs).where("kept").select("doc_id"), "kept-ids")
-    return docs.join(kept, "doc_id", "left_semi")
+    return with_ids(docs, DigestIndex.new(spark).add(docs).where("kept"), "ids-without-copies")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    kept = stored(near_duplicates(docs).where("kept").select("doc_id"), "kept-ids")
-    return docs.join(kept, "doc_id", "left_semi")
+    return with_ids(docs, near_duplicates(docs).where("kept"), "ids-without-near-copies")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, in whole documents."""
     taken = mix_sources(docs).select("doc_id", F.round(F.try_divide("taken", "size")).cast("int").alias("copies"))
     times = stored(taken.where("copies > 0"), "copies")
-    return docs.join(times, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    rows = docs.select("doc_id", F.struct("*").alias("document")).join(times.hint("merge"), "doc_id")
+    return rows.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

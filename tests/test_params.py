@@ -32,6 +32,6 @@ def test_scale_settings_grow_with_the_input_and_stay_bounded():
     small = scale_conf(total_cores=8, input_bytes=6 * 2**20)
     large = scale_conf(total_cores=4000, input_bytes=100 * 2**40)
     assert int(small["spark.sql.shuffle.partitions"]) == 24
-    assert int(large["spark.sql.shuffle.partitions"]) == 100_000
+    assert int(large["spark.sql.shuffle.partitions"]) == 409_600  # one for each 256 MB
     assert large["spark.sql.adaptive.enabled"] == "true"
     assert int(large["spark.sql.files.maxPartitionBytes"]) == 256 * 2**20
