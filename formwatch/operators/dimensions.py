@@ -8,9 +8,10 @@ stable across runs and inputs without a sequence or a global sort.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formwatch.functions.labels import name_key
 from formwatch.sources.silver import stamp_load
 
 
@@ -64,3 +65,21 @@ def dim_institutions(holdings: DataFrame) -> DataFrame:
     g = (holdings.where(F.col("cik").isNotNull()).select("cik", "company_name").distinct()
          .groupBy("cik").agg(F.min("company_name").alias("company_name")))
     return g.select(surrogate_key("cik").alias("institution_id"), "cik", "company_name")
+
+
+def name_history(filings: DataFrame, as_of) -> DataFrame:
+    """cik, company_key, valid_from and valid_to: under which name each id filed in which period.
+
+    A filing day goes by the name with most rows (ties: the smallest).  Names compare by their
+    key, so case and spacing open no new period, and a name that comes back does.  Rows are
+    reduced to one per id and day before the window, however many a company files."""
+    named = filings.where(F.col("cik").isNotNull() & (F.col("filing_date") <= F.lit(as_of)))
+    keyed = (named.groupBy("cik", "filing_date", "company_name").agg(F.count("*").alias("n"))
+             .withColumn("company_key", name_key("company_name")).where("company_key is not null")
+             .groupBy("cik", "filing_date", "company_key").agg(F.sum("n").alias("n")))
+    days = keyed.groupBy("cik", "filing_date").agg(F.min(F.struct(-F.col("n"), "company_key"))["company_key"].alias("company_key"))
+    in_order = Window.partitionBy("cik").orderBy("filing_date")
+    starts = (days.withColumn("before", F.lag("company_key").over(in_order))
+              .where(~F.col("company_key").eqNullSafe(F.col("before"))))
+    return starts.select("cik", "company_key", F.col("filing_date").alias("valid_from"),
+                         F.date_sub(F.lead("filing_date").over(in_order), 1).alias("valid_to"))

@@ -78,22 +78,30 @@ def scored_transactions(scoped: DataFrame) -> DataFrame:
     )
 
 
-def insider_sentiment(scoped: DataFrame) -> DataFrame:
-    """Per company and filing day: buys, sells, buy share of all rows, mean confidence and
-    a BULLISH / BEARISH / NEUTRAL label."""
-    daily = scoped.groupBy("company_name", "filing_date").agg(
-        *_side_counts("buy_count", "sell_count"),
-        F.count(F.lit(1)).alias("total_transactions"),
-        mean_half_up_whole("confidence_score").alias("avg_confidence"),
-    )
-    return daily.select(
+def sentiment_counts(scoped: DataFrame) -> DataFrame:
+    """Per company and filing day: buys, sells, rows and the sum of their scores.
+
+    Counts of separate loads add up, so a stored table can be brought up to date from them."""
+    return scoped.groupBy("company_name", "filing_date").agg(
+        *_side_counts("buy_count", "sell_count"), F.count(F.lit(1)).alias("total_transactions"),
+        F.sum("confidence_score").alias("score_sum"))
+
+
+def sentiment_of_counts(counts: DataFrame) -> DataFrame:
+    return counts.select(
         "company_name", "filing_date", "buy_count", "sell_count", "total_transactions",
         half_up_ratio(F.col("buy_count") * 100, "total_transactions").alias("buy_percentage"),
-        "avg_confidence",
+        half_up_ratio("score_sum", "total_transactions").alias("avg_confidence"),
         sentiment_label("buy_count", "sell_count").alias("sentiment"),
     )
 
 
+def insider_sentiment(scoped: DataFrame) -> DataFrame:
+    """Per company and filing day: buys, sells, buy share of all rows, mean confidence and
+    a BULLISH / BEARISH / NEUTRAL label."""
+    return sentiment_of_counts(sentiment_counts(scoped))
+
+
 def security_conviction(scoped: DataFrame) -> DataFrame:
     """Per company and security title: spread of confidence scores."""
     g = scoped.groupBy("company_name", "security_title").agg(

@@ -15,17 +15,18 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formwatch.operators import (classifier, dimensions, history, identity, incremental, quality,
+from formwatch.operators import (classifier, dimensions, history, identity, incremental, positions, quality,
                                  reports, views)
 from formwatch.params import RunParams
-from formwatch.plans import stages
+from formwatch.plans import dashboard, refresh, stages
 from formwatch.session import checkpoint_root, new_run_folder
-from formwatch.sources import sinks
+from formwatch.sources import bronze, sinks
 from formwatch.sources.readers import INPUT_TABLES, read_table, table_path, table_preview as preview_rows
 from formwatch.sources.schemas import (HOLDING_SCHEMA, PIPELINE_RUN_SCHEMA, RAW_INSIDER_SCHEMA,
                                        TASK_EVENT_SCHEMA, TRADE_COLUMNS, TRADE_SCHEMA)
 from formwatch.sources.silver import (prune_raw_filing_date, silver_holdings, silver_trades,
                                       typed_trades)
+from formwatch.sources.validation import with_reasons
 from formwatch.streaming import streams
 
 log = logging.getLogger(__name__)
@@ -65,6 +66,12 @@ def sentiment(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -
     return views.insider_sentiment(scoped(spark, base_dir, params))
 
 
+def resolved_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of quarterly positions that no later load has replaced, filing dates parsed."""
+    lines = read_table(spark, base_dir, "quarterly_positions")
+    return positions.latest_lines(silver_holdings(lines, ("line_id", "quarter_date", "ingest_time")))
+
+
 # Silver loads and dimensions ---------------------------------------------------------------
 
 def insider_silver_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,6 +81,25 @@ def insider_silver_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(TRADE_SCHEMA).parquet(paths[stages.TRADES])
 
 
+def bronze_ingest(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_NOW, root: str | None = None) -> DataFrame:
+    """Land both raw feeds in the bronze layer as received; return the insider rows that this load added.
+
+    ``root`` names a folder whose bronze tables last: each load adds to them."""
+    root = root or new_run_folder(spark, "bronze_ingest")
+    bronze.land(read_table(spark, base_dir, "holding_reports"), f"{root}/bronze/holding_reports", now)
+    return bronze.land(read_table(spark, base_dir, "insider_filings"), f"{root}/bronze/insider_filings", now)
+
+
+def trade_quarantine_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load valid insider rows into silver trades and quarantine all others; return those with their reasons."""
+    root = new_run_folder(spark, "trade_quarantine_load")
+    checkpoint_root(spark)
+    checked = with_reasons(read_table(spark, base_dir, "insider_filings")).checkpoint()  # for both tables
+    bad = F.size("reasons") > 0
+    sinks.write_overwrite(silver_trades(checked.where(~bad)), f"{root}/silver/trades")
+    return spark.read.parquet(sinks.write_overwrite(checked.where(bad), f"{root}/quarantine/trades"))
+
+
 def holdings_silver_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load raw holding reports into silver holdings and the institutions dimension; return silver holdings."""
     root = new_run_folder(spark, "holdings_silver_load")
@@ -104,6 +130,13 @@ def institution_dimension_build(spark: SparkSession, base_dir: str) -> DataFrame
     return spark.read.parquet(path)
 
 
+def company_name_history(spark: SparkSession, base_dir: str, as_of: date = DEFAULT.as_of) -> DataFrame:
+    """Which name each company id filed under in which period, over both filing sources."""
+    columns = ["cik", "company_name", "filing_date"]
+    return dimensions.name_history(trades(spark, base_dir).select(columns).unionByName(
+        holdings(spark, base_dir).select(columns)), as_of)
+
+
 def dedup_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver trades with exact repeated rows removed."""
     return incremental.deduplicate(trades(spark, base_dir))
@@ -206,6 +239,36 @@ def late_arrivals(spark: SparkSession, base_dir: str, min_days: int = 30) -> Dat
     return views.late_arrivals(trades(spark, base_dir, keep=("ingest_time",)), min_days)
 
 
+# Institutional positions by quarter --------------------------------------------------------
+
+def amended_holding_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the holdings table with amended positions replaced by their latest reported lines; return it."""
+    root = new_run_folder(spark, "amended_holding_resolution")
+    path = sinks.write_overwrite(resolved_positions(spark, base_dir), f"{root}/silver/holdings")
+    return spark.read.parquet(path)
+
+
+def holder_position_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per holder, quarter and issuer: shares and value against the holder's previous reported quarter."""
+    return positions.position_changes(resolved_positions(spark, base_dir))
+
+
+def portfolio_value_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per holder and quarter: change in portfolio value split into price and trading effects."""
+    return positions.value_attribution(holder_position_changes(spark, base_dir))
+
+
+def portfolio_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per holder and quarter: the holder with the most similar portfolio, and how much they overlap."""
+    return positions.portfolio_overlap(resolved_positions(spark, base_dir))
+
+
+def signal_followup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per company and quarter: insider sentiment beside its institutional holders then and a quarter later."""
+    return positions.signal_followup(trades(spark, base_dir), resolved_positions(spark, base_dir),
+                                     read_table(spark, base_dir, "quarterly_positions"))
+
+
 def gold_view_refresh(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     """Publish the eight gold views under their names and report each view's row count."""
     # The views read only the scope, so the lookback bound can prune the raw scan.
@@ -214,8 +277,27 @@ def gold_view_refresh(spark: SparkSession, base_dir: str, params: RunParams = DE
     return stages.gold_view_counts(spark, views.GOLD_VIEW_NAMES)
 
 
+def incremental_gold_refresh(spark: SparkSession, base_dir: str, mark: datetime = datetime(2024, 7, 1, tzinfo=timezone.utc),
+                             params: RunParams = DEFAULT, root: str | None = None) -> DataFrame:
+    """Load the rows that arrived up to ``mark``, then all later ones, into tables that last; return the
+    company-days of the sentiment table that the second load added or revised.
+
+    ``root`` names the tables' folder; what it holds already isn't loaded again."""
+    root = root or new_run_folder(spark, "incremental_gold_refresh")
+    raw = read_table(spark, base_dir, "insider_filings")
+    refresh.load_new_trades(raw, root, params, until=mark)
+    return refresh.load_new_trades(raw, root, params)
+
+
 # Reports --------------------------------------------------------------------------------
 
+def dashboard_refresh(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT,
+                      filters: dashboard.Filters = dashboard.Filters()) -> DataFrame:
+    """Store the rows of all 23 dashboard reports under the viewer's filters; return a row count for each."""
+    root = new_run_folder(spark, "dashboard_refresh")
+    return dashboard.refresh(trades(spark, base_dir), holdings(spark, base_dir), root, params, filters)
+
+
 def _report_range(params: RunParams):
     return params.cutoff, params.as_of
 

@@ -17,7 +17,7 @@ SQL_DIR = Path(__file__).parent / "sql"
 
 # Shared steps, not jobs of their own.
 SHARED = ["typed_trades", "silver_trades", "scope", "silver_holdings", "company_days", "task_states",
-          "suite_results"]
+          "suite_results", "resolved_positions", "stock_positions"]
 
 
 @cache

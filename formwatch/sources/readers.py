@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from formwatch.sources.schemas import RAW_TABLE_SCHEMAS
+from formwatch.sources.schemas import QUARTERLY_POSITION_SCHEMA, RAW_TABLE_SCHEMAS
 
+# The tables that every load needs; quarterly positions are an input of their own jobs only.
 INPUT_TABLES = list(RAW_TABLE_SCHEMAS)
+SCHEMAS = {**RAW_TABLE_SCHEMAS, "quarterly_positions": QUARTERLY_POSITION_SCHEMA}
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -20,7 +22,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table (Parquet) from ``base_dir`` with its declared schema."""
-    schema = RAW_TABLE_SCHEMAS.get(name)
+    schema = SCHEMAS.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(table_path(base_dir, name))
 

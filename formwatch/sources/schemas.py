@@ -52,6 +52,10 @@ RAW_HOLDING_SCHEMA = _struct([
     ("shares_type", S), ("conviction_score", I), ("ingest_time", TS),
 ])
 
+# Positions with the quarter they are reported for; a line's number tells copies apart.
+QUARTERLY_POSITION_SCHEMA = T.StructType([T.StructField("line_id", L), T.StructField("quarter_date", D),
+                                          *RAW_HOLDING_SCHEMA.fields])
+
 HOLDING_SCHEMA = _struct([
     ("cik", S), ("company_name", S), ("filing_date", D), ("issuer_name", S),
     ("security_class", S), ("cusip", S), ("market_value", DBL), ("shares_amount", L),

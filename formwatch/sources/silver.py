@@ -73,11 +73,6 @@ def stamp_load(df: DataFrame, data_date, run_time) -> DataFrame:
     })
 
 
-def bronze_ingest(raw: DataFrame, ingest_time) -> DataFrame:
-    """Raw rows unchanged, stamped with the time they were loaded."""
-    return raw.withColumn("ingest_time", F.lit(ingest_time).cast("timestamp"))
-
-
 def warn_on_null_keys(null_keys: int, table: str) -> None:
     if null_keys:
         log.warning("%s holds %d rows with a NULL cik", table, null_keys)

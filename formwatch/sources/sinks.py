@@ -29,6 +29,12 @@ def write_append(df: DataFrame, path: str, partition_by: list[str] | None = None
     return path
 
 
+def replace_partitions(df: DataFrame, path: str, *by: str) -> str:
+    """Write ``df``, replacing only the partitions that it has rows of."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    return path
+
+
 def append_widening(df: DataFrame, path: str) -> str:
     """Append a batch that may carry new columns; read back with ``read_widened``."""
     return write_append(df, path)

@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 INPUT_TABLES = ["insider_filings", "holding_reports", "task_events", "job_runs", "check_results",
-                "repair_log", "load_marks"]
+                "repair_log", "load_marks", "quarterly_positions"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
@@ -37,6 +37,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     return v
 
 
