@@ -19,6 +19,7 @@ from formwatch.operators import (classifier, dimensions, history, identity, incr
                                  reports, views)
 from formwatch.params import RunParams
 from formwatch.plans import dashboard, refresh, stages
+from formwatch.plans.runs import DailyRun
 from formwatch.session import checkpoint_root, new_run_folder
 from formwatch.sources import bronze, sinks
 from formwatch.sources.readers import INPUT_TABLES, read_table, table_path, table_preview as preview_rows
@@ -795,6 +796,10 @@ def table_optimization(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def nightly_run(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     """Run silver, gold, quality and layout in sequence, logging task events and the run's status."""
-    root = new_run_folder(spark, "nightly_run")
-    return stages.nightly_run(spark, lambda: read_table(spark, base_dir, "insider_filings"),
-                              lambda: read_table(spark, base_dir, "holding_reports"), params, root)
+    return daily_run(spark, base_dir, params).run()
+
+
+def daily_run(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT, root: str | None = None) -> DailyRun:
+    """A daily run over the tables of ``base_dir``, to be run and, if it fails, repaired."""
+    return DailyRun(spark, root or new_run_folder(spark, "nightly_run"), lambda: read_table(spark, base_dir, "insider_filings"),
+                    lambda: read_table(spark, base_dir, "holding_reports"), params)

@@ -1,4 +1,4 @@
-"""Pipeline stages: silver load, gold refresh, quality checks, layout and the nightly run.
+"""Pipeline stages: silver load, gold refresh, quality checks and layout.
 
 A stage takes DataFrames and a folder, writes its tables under that folder and returns
 what it wrote, read back from storage.  Row counts that a stage reports for logging are
@@ -8,17 +8,14 @@ taken with ``DataFrame.observe`` during the write, not by a second pass over the
 from __future__ import annotations
 
 import logging
-import traceback
-from collections.abc import Callable
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from formwatch.operators import dimensions, history, layout, quality, views
+from formwatch.operators import dimensions, layout, quality, views
 from formwatch.params import RunParams
 from formwatch.sources import sinks
-from formwatch.sources.schemas import PIPELINE_RUN_SCHEMA, TASK_EVENT_SCHEMA, TRADE_COLUMNS
+from formwatch.sources.schemas import TRADE_COLUMNS
 from formwatch.sources.silver import silver_holdings, silver_trades, warn_on_null_keys
 
 log = logging.getLogger(__name__)
@@ -151,94 +148,3 @@ def optimize_tables(spark: SparkSession, tables: dict[str, str], root: str,
                      layout.file_count(spark, target), target))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, files_before int, "
                                        "files_after int, location string")
-
-
-def _event(run_id, task, order, attempt, status, rows_processed=None, error=None, seq=0):
-    now = datetime.now(timezone.utc)
-    return (seq, run_id, task, "NOTEBOOK", order, attempt, status, now, rows_processed,
-            rows_processed if status == history.SUCCESS else None, None,
-            type(error).__name__ if error else None, str(error) if error else None,
-            "".join(traceback.format_exception(error)) if error else None)
-
-
-def nightly_run(spark: SparkSession, raw_trades: Callable[[], DataFrame],
-                raw_holdings: Callable[[], DataFrame], params: RunParams, root: str, run_mode: str = "incremental") -> DataFrame:
-    """The orchestrated daily run: silver, gold, quality and layout in sequence.
-
-    Each task appends RUNNING and SUCCESS / FAILED events to the task event log; when
-    silver or gold fails the later tasks are SKIPPED.  A failed quality or layout task
-    does not stop the run.  The inputs are opened by the silver task, so a missing one is
-    a logged failure.  The run's final state is folded from the event log, exactly as for
-    any other run, and returned with its run header.  The run table gets a row when the run
-    starts and one with its final status; ``history.current_runs`` gives the latest."""
-    started = datetime.now(timezone.utc)
-    run_id = started.strftime("%Y%m%d_%H%M%S") + "_nightly"
-    events_path, runs_path = f"{root}/audit/task_events", f"{root}/audit/pipeline_runs"
-    header = spark.createDataFrame([(run_id, params.as_of, params.environment, run_mode, started, None)],
-                                   "run_id string, execution_date date, environment string, "
-                                   "run_mode string, start_time timestamp, end_time timestamp")
-    sinks.append_declared(header, runs_path, PIPELINE_RUN_SCHEMA,
-                          {"status": "RUNNING", "created_at": started, "updated_at": started},
-                          partition_by=["execution_date"])
-    seq = [0]
-    state: dict = {}
-
-    def log_events(*evs):
-        spark.createDataFrame(list(evs), TASK_EVENT_SCHEMA).write.mode("append").parquet(events_path)
-
-    def next_seq():
-        seq[0] += 1
-        return seq[0]
-
-    def silver():
-        t = load_insider_silver(spark, raw_trades(), root)
-        h = load_holdings_silver(spark, raw_holdings(), root)
-        state.update(t)
-        state.update(h)
-        return spark.read.parquet(t[TRADES]).count()
-
-    def gold():
-        trades = spark.read.parquet(state[TRADES])
-        state["gold"] = publish_gold_views(spark, trades, params)
-        state["scope"] = views.scope(trades, params)
-        return gold_view_counts(spark, views.GOLD_VIEW_NAMES).agg(F.sum("row_count")).first()[0]
-
-    def quality_checks():
-        trades = spark.read.parquet(state[TRADES])
-        results = quality_suite(spark, trades, state["gold"], state["scope"])
-        sinks.write_append(history.quality_history_rows(results, run_id, params.as_of, datetime.now(timezone.utc)),
-                           f"{root}/audit/check_history", ["execution_date"])
-        written = spark.read.parquet(f"{root}/audit/check_history")
-        return written.where(F.col("run_id") == run_id).count()
-
-    def optimization():
-        tables = {k: state[k] for k in (TRADES, HOLDINGS, COMPANIES, INSIDERS, INSTITUTIONS)}
-        counts = optimize_tables(spark, tables, root)
-        return counts.agg(F.sum("row_count")).first()[0]
-
-    tasks = [("silver", silver, True), ("gold", gold, True), ("quality_checks", quality_checks, False),
-             ("optimization", optimization, False)]
-    stop = False
-    for order, (name, fn, critical) in enumerate(tasks, start=1):
-        if stop:
-            log_events(_event(run_id, name, order, 1, history.SKIPPED, seq=next_seq()))
-            continue
-        log_events(_event(run_id, name, order, 1, history.RUNNING, seq=next_seq()))
-        try:
-            rows = fn()
-            log_events(_event(run_id, name, order, 1, history.SUCCESS, rows_processed=rows, seq=next_seq()))
-        except Exception as exc:  # a task failure is logged as an event, not raised
-            log.exception("task %s failed", name)
-            log_events(_event(run_id, name, order, 1, history.FAILED, error=exc, seq=next_seq()))
-            stop = stop or critical
-    states = history.task_run_states(spark.read.parquet(events_path))
-    runs = spark.read.parquet(runs_path).select("run_id", "execution_date", "environment", "run_mode",
-                                                "start_time", F.lit(None).cast("string").alias("triggered_by"),
-                                                "end_time")
-    summary = history.run_summary(states, runs).where(F.col("run_id") == run_id)
-    ended = datetime.now(timezone.utc)
-    final = summary.select("status", "total_tasks", "successful_tasks", "failed_tasks", "skipped_tasks")
-    sinks.append_declared(header.drop("end_time").crossJoin(final), runs_path, PIPELINE_RUN_SCHEMA,
-                          {"end_time": ended, "duration_seconds": int((ended - started).total_seconds()),
-                           "created_at": started, "updated_at": ended}, partition_by=["execution_date"])
-    return summary

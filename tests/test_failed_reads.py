@@ -3,6 +3,7 @@
 from formwatch.params import RunParams
 from formwatch.plans import jobs, stages
 from formwatch.operators import history
+from formwatch.plans.runs import DailyRun
 
 
 def test_checks_on_missing_trades_fail_one_by_one(spark, tmp_path):
@@ -28,7 +29,7 @@ def test_nightly_run_logs_a_missing_input_and_its_final_status(spark, tmp_path):
     def missing():
         return spark.read.parquet(f"{tmp_path}/nowhere")
 
-    run = stages.nightly_run(spark, missing, missing, RunParams(), f"{tmp_path}/run").first()
+    run = DailyRun(spark, f"{tmp_path}/run", missing, missing, RunParams()).run().first()
     assert (run["status"], run["failed_tasks"], run["skipped_tasks"]) == ("FAILED", 1, 3)
     table = history.current_runs(spark.read.parquet(f"{tmp_path}/run/audit/pipeline_runs")).collect()
     assert [(r["status"], r["failed_tasks"]) for r in table] == [("FAILED", 1)]
