@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from formwatch.functions.dates import utc_date
 from formwatch.sources.schemas import LOAD_MARK_SCHEMA, TRADE_COLUMNS
+from formwatch.sources.sinks import replace_partitions
 
 PAIR = ["source_table", "target_table"]
 MARK_COLUMNS = LOAD_MARK_SCHEMA.fieldNames()
@@ -55,8 +56,13 @@ def watermark_advance(marks: DataFrame, arrivals: dict[str, DataFrame], now) ->
     with the number of such rows; other pairs keep their row.  The
     bookmarks are one row per pair, and the arrivals are reduced by a partial aggregation."""
     cur = current_marks(marks)
+    # The oldest mark of each source as a literal, so that the scan skips what all pairs have seen.
+    oldest = {r["source_table"]: r["oldest"] for r in cur.groupBy("source_table").agg(
+        F.when(F.count("last_processed_timestamp") == F.count("*"), F.min("last_processed_timestamp")).alias("oldest")).collect()}
     feeds = None
     for source, rows in arrivals.items():
+        if oldest.get(source) is not None:
+            rows = rows.where(F.col("ingest_time") > F.lit(oldest[source]))
         part = rows.select(F.lit(source).alias("source_table"), "ingest_time")
         feeds = part if feeds is None else feeds.unionByName(part)
     old = cur.select(*PAIR, F.col("last_processed_timestamp").alias("old_ts"))
@@ -116,6 +122,36 @@ def upsert(target: DataFrame, batch_reduced: DataFrame, keys: list[str] = TRADE_
     return kept.unionByName(batch_reduced)
 
 
+MONTH = "transaction_month"
+
+
+def with_key_month(df: DataFrame) -> DataFrame:
+    """Add the month of the transaction date, which is part of the business key: rows with equal
+    keys share it.  Rows without a date have none."""
+    return df.withColumn(MONTH, F.date_format("transaction_date", "'m'yyyyMM"))
+
+
+def write_by_key_month(df: DataFrame, path: str) -> str:
+    return replace_partitions(with_key_month(df).hint("rebalance", MONTH), path, MONTH)
+
+
+def merge_by_key_month(batch: DataFrame, path: str) -> str:
+    """Merge a batch (with ``ingest_time``) into trades stored by ``write_by_key_month``.
+
+    Only months that the batch has keys in are read and written again; the others keep their
+    files.  The merged rows are checkpointed first, since they replace what they are read from."""
+    from formwatch.session import checkpoint_root
+
+    spark = batch.sparkSession
+    checkpoint_root(spark)
+    reduced = with_key_month(reduce_batch(batch)).checkpoint()
+    months = {r[0] for r in reduced.select(MONTH).distinct().collect()}
+    touched = F.col(MONTH).isin([m for m in months if m]) | (F.col(MONTH).isNull() if None in months else F.lit(False))
+    existing = spark.read.schema(reduced.schema).parquet(path).where(touched)
+    merged = upsert(existing.select(*TRADE_COLUMNS), reduced.select(*TRADE_COLUMNS))
+    return write_by_key_month(merged.checkpoint(), path)
+
+
 def repair_range(existing: DataFrame, rebuilt: DataFrame, start: date, end: date,
                  col: str = "filing_date") -> DataFrame:
     """Existing rows outside [start, end] (or undated) plus rebuilt rows inside it."""

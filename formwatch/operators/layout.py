@@ -4,23 +4,21 @@ Compaction rebalances rows into partitions of a target size (adaptive execution
 small shuffle partitions and splits large ones) and rewrites the table to a new
 location.  Clustering orders rows by their query keys so Parquet min/max statistics let
 a filter on any of the keys skip files and row groups.  For several keys the rows are
-ordered along a Z-order curve: each key is mapped to an order-preserving bucket from
-sampled quantile boundaries, and the buckets' bits are interleaved.
+ordered along a Z-order curve: each key's values are cut into ranges at whole values from
+a sample, and the bits of the ranges' numbers are interleaved.
 """
 
 from __future__ import annotations
 
-import math
 import re
 import uuid
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
-ZORDER_BITS = 8  # 256 buckets per key
+ZORDER_BITS = 8  # 256 ranges per key
+SAMPLE_ROWS = 20_000
 
 
 def compact(df: DataFrame, files: int | None = None) -> DataFrame:
@@ -35,64 +33,54 @@ def files_for(size_bytes: int | None, target_bytes: int = DEFAULT_TARGET_BYTES)
     return max(1, -(-(size_bytes or 0) // target_bytes))
 
 
-def order_key(c: str | Column, dtype: T.DataType) -> Column:
-    """A numeric key that preserves the order of the column's values: dates and
-    timestamps by their epoch value, strings by their first 7 bytes read as a
-    big-endian number."""
-    c = F.col(c) if isinstance(c, str) else c
-    if isinstance(dtype, T.StringType):
-        head = F.substring(F.encode(c, "UTF-8").cast("binary"), 1, 7)
-        padded = F.concat(head, F.unhex(F.lit("00000000000000")))
-        return F.conv(F.hex(F.substring(padded, 1, 7)), 16, 10).cast("double")
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(c).cast("double")
-    return c.cast("double")
-
-
-def _boundaries(keyed: DataFrame, cols: list[str], buckets: int) -> list[list[float]]:
-    """Split points of ``buckets`` quantile buckets for each column, from one pass."""
-    probs = [i / buckets for i in range(1, buckets)]
-    row = keyed.agg(*[F.percentile_approx(c, probs, 1000).alias(c) for c in cols]).first()
-    out = []
+def _boundaries(df: DataFrame, cols: list[str], buckets: int) -> list[list]:
+    """Values that cut each column into ``buckets`` ranges with about the same number of rows.
+
+    They come from a sample of about ``SAMPLE_ROWS`` rows, as Spark's own range partitioning does it;
+    a value that fills several ranges gives one boundary."""
+    fraction = min(1.0, SAMPLE_ROWS / max(df.count(), 1))
+    sample = df.select(*cols).sample(fraction, seed=0).collect()
+    found = []
     for c in cols:
-        qs = sorted(set(v for v in (row[c] or []) if v is not None and math.isfinite(v)))
-        out.append([float("-inf"), *qs, float("inf")])
-    return out
+        values = sorted(r[c] for r in sample if r[c] is not None and r[c] == r[c])
+        found.append(sorted({values[i * len(values) // buckets] for i in range(1, buckets)}) if values else [])
+    return found
+
+
+def bucket_of(value: Column, bounds: list, first: int = 0) -> Column:
+    """How many of the sorted ``bounds`` are not above the value, found by halving them."""
+    if not bounds:
+        return F.lit(first)
+    middle = len(bounds) // 2
+    return F.when(value < F.lit(bounds[middle]), bucket_of(value, bounds[:middle], first)).otherwise(
+        bucket_of(value, bounds[middle + 1:], first + middle + 1))
 
 
 def zorder_value(df: DataFrame, cols: list[str], bits: int = ZORDER_BITS) -> DataFrame:
-    """Add ``__z``: the interleaved bits of each key's quantile bucket.  Boundaries come
-    from one approximate-quantile aggregation over all keys (a few hundred numbers per
-    key reach the driver); bucketing runs in the JVM with a binary search."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    keyed = df.withColumns({f"__o{i}": F.coalesce(order_key(c, types[c]), F.lit(float("-inf")))
-                            for i, c in enumerate(cols)})
+    """Add ``__z``: the interleaved bits of the range that each key's value falls into (NULL: the first)."""
     n = len(cols)
-    for i, splits in enumerate(_boundaries(keyed, [f"__o{i}" for i in range(n)], 1 << bits)):
-        if len(splits) < 3:
-            splits = [float("-inf"), 0.0, float("inf")]
-        keyed = Bucketizer(splits=splits, inputCol=f"__o{i}", outputCol=f"__b{i}",
-                           handleInvalid="keep").transform(keyed)
+    ranges = {f"__b{i}": F.when(F.col(c).isNull(), F.lit(0)).otherwise(bucket_of(F.col(c), bounds)).cast("bigint")
+              for i, (c, bounds) in enumerate(zip(cols, _boundaries(df, cols, 1 << bits)))}
     z = F.lit(0).cast("bigint")
     for bit in range(bits):
         for i in range(n):
-            b = F.col(f"__b{i}").cast("bigint")
-            bit_val = F.shiftright(b, bit).bitwiseAND(F.lit(1))
+            bit_val = F.shiftright(F.col(f"__b{i}"), bit).bitwiseAND(F.lit(1))
             z = z.bitwiseOR(F.shiftleft(bit_val, bit * n + (n - 1 - i)))
-    out = keyed.withColumn("__z", z)
-    return out.drop(*[f"__o{i}" for i in range(n)], *[f"__b{i}" for i in range(n)])
+    return df.withColumns(ranges).withColumn("__z", z).drop(*ranges)
 
 
 def cluster(df: DataFrame, cols: list[str], partitions: int | None = None) -> DataFrame:
-    """Rows range-partitioned and sorted by ``cols`` (one key) or by their Z-order value
-    (several keys).  Output columns are unchanged."""
+    """Rows range-partitioned and sorted by ``cols`` (one key) or by their Z-order value and then
+    ``cols`` (several keys).  Output columns are unchanged.
+
+    Ranges are cut at whole values, however alike they begin, and where one value fills more than a
+    partition, at a hash of the row, so that no key makes a partition too large."""
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    row_hash = F.xxhash64(*df.columns)
     if len(cols) == 1:
-        return df.repartitionByRange(n, F.col(cols[0])).sortWithinPartitions(cols[0])
+        return df.repartitionByRange(n, F.col(cols[0]), row_hash).sortWithinPartitions(cols[0])
     z = zorder_value(df, cols)
-    return z.repartitionByRange(n, "__z").sortWithinPartitions("__z", *cols).drop("__z")
+    return z.repartitionByRange(n, "__z", *cols, row_hash).sortWithinPartitions("__z", *cols).drop("__z")
 
 
 def rewrite_clustered(df: DataFrame, path: str, cols: list[str], partitions: int | None = None) -> str:

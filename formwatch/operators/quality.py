@@ -358,6 +358,20 @@ def check_contract(df: DataFrame, table: str, contract: Contract) -> DataFrame:
     return run_checks(df, table, contract.checks(), verdict="contract")
 
 
+def check_contract_of(spark: SparkSession, loader, schema, table: str, contract: Contract) -> DataFrame:
+    """``check_contract`` of a table that may be unreadable: then every check fails, with no actual value."""
+    try:
+        # The results are a handful of rows; computing them here finds unreadable files too.
+        found = check_contract(loader(), table, contract)
+        return spark.createDataFrame(found.collect(), found.schema)
+    except Exception as error:
+        log.warning("table %s cannot be read: %s", table, error)
+    names = check_contract(spark.createDataFrame([], schema), table, contract).collect()
+    return spark.createDataFrame([
+        r.asDict() | {"status": FAIL, "actual": str(len(names) - 1) if r["check_name"] == "contract" else None,
+                      "message": f"Check '{r['check_name']}' on {table} failed: the table cannot be read"} for r in names], CHECK_RESULT_SCHEMA)
+
+
 # The contract declared for trades, as declared: it names columns the table does not
 # have (transaction_id, transaction_amount), so it fails on any silver trades table.
 DECLARED_TRADES_CONTRACT = Contract(

@@ -510,7 +510,7 @@ def orphan_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 def contract_check(spark: SparkSession, base_dir: str,
                    contract: quality.Contract = quality.DECLARED_TRADES_CONTRACT) -> DataFrame:
     """Run the declared trade contract check by check, with an overall verdict."""
-    return quality.check_contract(trades(spark, base_dir), TRADES_TABLE, contract)
+    return quality.check_contract_of(spark, lambda: trades(spark, base_dir), TRADE_SCHEMA, TRADES_TABLE, contract)
 
 
 def quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -689,14 +689,13 @@ def watermark_incremental_load(spark: SparkSession, base_dir: str, now: datetime
 
 def trade_upsert_merge(spark: SparkSession, base_dir: str,
                        cut: datetime = datetime(2024, 7, 1, tzinfo=timezone.utc)) -> DataFrame:
-    """Merge the rows that arrived after ``cut`` into the silver table loaded before it."""
-    root = new_run_folder(spark, "trade_upsert_merge")
+    """Merge the rows that arrived after ``cut`` into the silver table loaded before it; only the
+    months that they touch are written again."""
+    path = f"{new_run_folder(spark, 'trade_upsert_merge')}/silver/trades"
     cleaned = trades(spark, base_dir, keep=("ingest_time",))
-    target = cleaned.where(F.col("ingest_time") <= F.lit(cut)).select(*TRADE_COLUMNS)
-    batch = incremental.reduce_batch(cleaned.where(F.col("ingest_time") > F.lit(cut)))
-    merged = incremental.upsert(target, batch)
-    path = sinks.write_overwrite(merged, f"{root}/silver/trades")
-    return spark.read.schema(TRADE_SCHEMA).parquet(path)
+    incremental.write_by_key_month(cleaned.where(F.col("ingest_time") <= F.lit(cut)).select(*TRADE_COLUMNS), path)
+    incremental.merge_by_key_month(cleaned.where(F.col("ingest_time") > F.lit(cut)), path)
+    return spark.read.parquet(path).select(*TRADE_COLUMNS)
 
 
 def schema_evolving_append(spark: SparkSession, base_dir: str,

@@ -35,3 +35,10 @@ def test_nightly_run_logs_a_missing_input_and_its_final_status(spark, tmp_path):
     assert [(r["status"], r["failed_tasks"]) for r in table] == [("FAILED", 1)]
     failed = spark.read.parquet(f"{tmp_path}/run/audit/task_events").where("status = 'FAILED'").first()
     assert "Traceback" in failed["stack_trace"]
+
+
+def test_contract_on_missing_trades_fails_every_check(spark, sf0001, tmp_path):
+    names = [r["check_name"] for r in jobs.contract_check(spark, sf0001).collect()]
+    got = jobs.contract_check(spark, str(tmp_path)).collect()
+    assert [r["check_name"] for r in got] == names and {r["status"] for r in got} == {"FAIL"}
+    assert {r["check_name"]: r["actual"] for r in got if r["actual"]} == {"contract": str(len(names) - 1)}

@@ -160,3 +160,34 @@ def test_catalog_counts_and_existence(spark, sf0001):
     missing = quality.check_catalog_table_exists(spark, "no_such_table_for_test").first()
     assert (ok["status"], ok["actual"]) == ("PASS", "0")
     assert (missing["status"], missing["actual"]) == ("FAIL", None)
+
+
+def test_clustering_gives_even_files_that_a_company_filter_can_skip(spark, sf001, tmp_path):
+    """One made-up company holds a third of all rows, and all names begin alike."""
+    from formwatch.operators.layout import rewrite_clustered
+    name = F.concat(F.lit("International "), F.when(F.rand(1) < 0.33, F.lit("Hot")).otherwise(F.col("company_name")))
+    before = str(tmp_path / "before")
+    jobs.trades(spark, sf001).withColumn("company_name", name).repartition(60).write.parquet(before)
+    table = spark.read.parquet(before)
+    path = rewrite_clustered(table, str(tmp_path / "after"), ["company_name", "filing_date"], 24)
+    files = spark.read.parquet(path).withColumn("file", F.input_file_name())
+    sizes = [r["count"] for r in files.groupBy("file").count().collect()]
+    assert len(sizes) <= 24 and max(sizes) <= 3 * sum(sizes) / 24
+    for key in ("company_name", "filing_date"):
+        touched = files.groupBy(key).agg(F.count("*").alias("n"), F.count_distinct("file").alias("files")).where("n < 50")
+        assert touched.agg(F.avg("files")).first()[0] < len(sizes) / 3, key
+
+
+def test_merge_rewrites_only_the_months_of_the_batch(spark, sf001, tmp_path):
+    from formwatch.operators.incremental import MONTH, merge_by_key_month, write_by_key_month
+    cleaned = jobs.trades(spark, sf001, keep=("ingest_time",))
+    path = write_by_key_month(cleaned.drop("ingest_time"), str(tmp_path / "trades"))
+    before = {p: p.stat().st_mtime_ns for p in tmp_path.glob("trades/*/*.parquet")}
+    changed = cleaned.where("transaction_date between '2024-02-01' and '2024-02-29' or transaction_date is null").withColumn("shares", F.lit(7).cast("bigint"))
+    merge_by_key_month(changed, path)
+    after = {p: p.stat().st_mtime_ns for p in tmp_path.glob("trades/*/*.parquet")}
+    rewritten = {p.parent.name for p in before if after.get(p) != before[p]}
+    assert rewritten == {f"{MONTH}=m202402", f"{MONTH}=__HIVE_DEFAULT_PARTITION__"}
+    once = rows(spark.read.parquet(path))
+    merge_by_key_month(changed, path)
+    assert rows(spark.read.parquet(path)) == once
