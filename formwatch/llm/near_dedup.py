@@ -11,8 +11,10 @@ of at least the threshold are linked, and linked documents form a group.
 3. Classes that agree in a band share a bucket.  Every member is compared with the
    bucket's smallest id only, and the links found give groups.
 4. Where a bucket still spans several groups, the members outside its largest group are
-   compared with the members of other groups.  Shingles that no other document there has
-   bound what a document can share, and pairs that can't reach the threshold are left out.
+   compared with the members of other groups.  Two exact bounds leave out pairs that can't
+   reach the threshold: shingles that no other document there has can't be shared, and two
+   sets differ in at least as many shingles as their parity bits do (for each of 1024 cells,
+   whether it holds an odd number of the set's shingles).
    So every pair that shares a bucket is connected already, ruled out or compared.
 
 Each comparison counts both full sets exactly.  With the default 40 bands of 6 a pair
@@ -31,6 +33,7 @@ from formwatch.llm.common import ship_package, stored, text_or_empty
 from formwatch.llm.components import connected_components
 
 CIRCLE = 1 << 20
+PARITY_WORDS = 16  # of 64 bits
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                  0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53], np.uint64)
@@ -70,6 +73,12 @@ def shingle_hashes(text: str, words_per_shingle: int) -> np.ndarray:
     return np.unique(total)
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each cell of hashes: does the set have an odd number of them?"""
+    cells = (shingles >> np.uint64(54)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=64 * PARITY_WORDS).astype(np.uint8) & 1).view(np.int64)
+
+
 @lru_cache(maxsize=1)
 def permutations(coordinates: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The first permutation, and for each place the second one's next ``coordinates`` values."""
@@ -146,9 +155,15 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold_pct:
     members = stored(entries.join(shared.select("bucket", "hub"), "bucket"), "bucket-members")
 
     involved = members.select("doc_id").distinct()
-    to_set = F.udf(lambda text: shingle_hashes(text, shingle_words).tobytes(), "binary", useArrow=False)
-    sets = stored(documents.select("doc_id", "text").join(involved, "doc_id", "left_semi")
-                  .select("doc_id", to_set(text_or_empty()).alias("shingles")), "shingle-sets")
+
+    def to_set(text):
+        shingles = shingle_hashes(text, shingle_words)
+        return shingles.tobytes(), parity_bits(shingles).tolist()
+
+    # Sorted by both sides at every size: texts are never held in memory for a join.
+    sets = stored(documents.select("doc_id", "text").join(involved.hint("merge"), "doc_id", "left_semi")
+                  .select("doc_id", F.udf(to_set, "shingles binary, parity array<bigint>", useArrow=False)(text_or_empty()).alias("s"))
+                  .select("doc_id", "s.*"), "shingle-sets")
     pairs = members.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = stored(linked_pairs(pairs, sets, threshold_pct), "links-to-hubs")
 
@@ -159,14 +174,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold_pct:
                                       F.count("*").alias("groups")).where("groups > 1").select("bucket", "largest"))
     split = stored(grouped.join(largest, "bucket"), "split-buckets")
     open_to = sharable(split.select("doc_id", "n").distinct(), sets, threshold_pct)
-    split = split.join(open_to, "doc_id")
+    split = split.join(open_to, "doc_id").join(sets.select("doc_id", "parity"), "doc_id")
     outside = split.where("component <> largest").select(
         "bucket", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"),
-        F.col("sharable").alias("sharable_a"))
+        F.col("sharable").alias("sharable_a"), F.col("parity").alias("parity_a"))
     most = F.least("sharable", "sharable_a")
+    apart = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_a")[i])) for i in range(PARITY_WORDS))
     rest = (outside.join(split, "bucket")
             .where((F.col("of_a") != F.col("component")) & (F.col("a") != F.col("hub")) & (F.col("doc_id") != F.col("hub"))
-                   & (100 * most >= threshold_pct * (F.col("n") + F.col("n_a") - most)))
+                   & (100 * most >= threshold_pct * (F.col("n") + F.col("n_a") - most))
+                   & ((100 + threshold_pct) * apart <= (100 - threshold_pct) * (F.col("n") + F.col("n_a"))))
             .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct())
     rest = stored(rest, "pairs-left")
     more = linked_pairs(rest, sets, threshold_pct)
