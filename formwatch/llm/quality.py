@@ -7,8 +7,8 @@ documents, and the labels it is sure of join the other model's training rows.  L
 models' log-odds are calibrated together on labelled rows that neither has seen, which
 gives one probability of good quality.
 
-Only the training rows are bounded: ``max_labelled`` labelled documents of each class and
-``max_pool`` unlabelled ones, chosen by a hash of their id.  A rare class is thus learnt from
+Only the labelled training rows are bounded: ``max_labelled`` of each class, chosen by a hash of
+their id.  The unlabelled pool is ``pool_share`` of all documents and grows with them.  A rare class is thus learnt from
 as many rows as it has; weights restore the classes' shares, so that scores stay
 probabilities.  Every document is scored, in one pass and without a shuffle.  Null text
 counts as empty, null metadata as a value of its own.  If no document is labelled with one
@@ -97,7 +97,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_labelled: int)
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, rounds: int = 2, sure: float = 0.95,
-                  accept_from: float = 0.5, max_labelled: int = 5000, max_pool: int = 5000,
+                  accept_from: float = 0.5, max_labelled: int = 5000, pool_share: float = 0.05,
                   keep_document: bool = False) -> DataFrame:
     """doc_id, text_score and page_score (log-odds of each view), score and accepted.
 
@@ -109,11 +109,12 @@ def score_quality(documents: DataFrame, labels: DataFrame, rounds: int = 2, sure
         none = F.lit(None).cast("double")
         return documents.select(F.struct("*").alias("document") if keep_document else F.col("doc_id"), none.alias("text_score"), none.alias("page_score"),
                                 F.lit(1.0).alias("score"), F.lit(True).alias("accepted"))
-    pool = documents.select("doc_id").orderBy(F.xxhash64(F.lit(4), "doc_id"), "doc_id").limit(max_pool)
-    chosen = stored(labelled.join(pool, "doc_id", "full").fillna(1.0, "weight"), "training-ids")
-    # At most 2 * max_labelled + max_pool ids: small enough for every executor.
-    rows = stored(with_views(documents.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi"))
-                  .drop("document").join(F.broadcast(chosen), "doc_id"), "training-rows").coalesce(4)
+    labelled = stored(labelled, "training-ids")
+    ids = [r["doc_id"] for r in labelled.select("doc_id").collect()]  # at most 2 * max_labelled
+    in_pool = F.pmod(F.xxhash64(F.lit(4), "doc_id"), F.lit(1_000_000)) < int(pool_share * 1_000_000)
+    # Rebalanced to as many files as the rows are worth: every fit goes over them many times.
+    rows = stored(with_views(documents.where(in_pool | F.col("doc_id").isin(ids))).drop("document")
+                  .join(F.broadcast(labelled), "doc_id", "left").fillna(1.0, "weight").hint("rebalance"), "training-rows")
     known, held, unknown = rows.where("known"), rows.where("held"), rows.where("label is null")
 
     views = ("text_view", "page_view")
