@@ -361,9 +361,9 @@ def check_contract(df: DataFrame, table: str, contract: Contract) -> DataFrame:
 def check_contract_of(spark: SparkSession, loader, schema, table: str, contract: Contract) -> DataFrame:
     """``check_contract`` of a table that may be unreadable: then every check fails, with no actual value."""
     try:
-        # The results are a handful of rows; computing them here finds unreadable files too.
-        found = check_contract(loader(), table, contract)
-        return spark.createDataFrame(found.collect(), found.schema)
+        rows = loader()
+        rows.limit(1).collect()  # opens a file: a table can be listed and still be unreadable
+        return check_contract(rows, table, contract)
     except Exception as error:
         log.warning("table %s cannot be read: %s", table, error)
     names = check_contract(spark.createDataFrame([], schema), table, contract).collect()
