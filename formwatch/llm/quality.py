@@ -112,9 +112,10 @@ def score_quality(documents: DataFrame, labels: DataFrame, rounds: int = 2, sure
     labelled = stored(labelled, "training-ids")
     ids = [r["doc_id"] for r in labelled.select("doc_id").collect()]  # at most 2 * max_labelled
     in_pool = F.pmod(F.xxhash64(F.lit(4), "doc_id"), F.lit(1_000_000)) < int(pool_share * 1_000_000)
-    # Rebalanced to as many files as the rows are worth: every fit goes over them many times.
     rows = stored(with_views(documents.where(in_pool | F.col("doc_id").isin(ids))).drop("document")
-                  .join(F.broadcast(labelled), "doc_id", "left").fillna(1.0, "weight").hint("rebalance"), "training-rows")
+                  .join(F.broadcast(labelled), "doc_id", "left").fillna(1.0, "weight"), "training-rows")
+    # As few tasks as the rows are worth: every fit goes over them many times.
+    rows = rows.coalesce(max(4, rows.count() // 10_000))
     known, held, unknown = rows.where("known"), rows.where("held"), rows.where("label is null")
 
     views = ("text_view", "page_view")
