@@ -179,20 +179,21 @@ def window_hashes(data: bytes, min_bytes: int) -> list[int]:
     return RollingHash(part)(at, at + min_bytes).view(np.int64).tolist()
 
 
-def without_spans(text: str, spans: list) -> tuple[bytes, int, int]:
-    """What is left of the text's bytes, and the number of bytes and of runs removed."""
-    data, kept, at, runs = text.encode(), [], 0, 0
+def without_spans(text: str, spans: list) -> tuple[bytes, list[tuple[int, int]]]:
+    """What is left of the text's bytes, and the runs removed: the spans in order, joined where they touch."""
+    data, removed = text.encode(), []
     for start, end in sorted(spans):
-        if start > at or not runs and start == 0:
-            kept.append(data[at:start])
-            runs += 1
-        at = max(at, end)
-    kept = b"".join([*kept, data[at:]])
-    return kept, len(data) - len(kept), runs
+        if removed and start <= removed[-1][1]:
+            removed[-1] = removed[-1][0], max(end, removed[-1][1])
+        else:
+            removed.append((start, end))
+    starts, ends = [0, *(end for _, end in removed)], [*(start for start, _ in removed), len(data)]
+    return b"".join(data[a:b] for a, b in zip(starts, ends)), removed
 
 
 def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 400, max_contexts: int = 1500) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans (removed runs) and kept (the remaining bytes)."""
+    """doc_id, n_bytes, n_removed, n_spans (removed runs), kept (the remaining bytes) and removed
+    (array of start, end of the removed runs, in bytes of the original)."""
     ship_package(documents.sparkSession)
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     cut_up = F.udf(lambda text: contexts(text, min_bytes),
@@ -226,7 +227,9 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 400, max_contex
     removed = (places.select("doc_id", "context", "start").join(covered, "context").groupBy("doc_id")
                .agg(F.collect_list(F.struct((F.col("start") + F.col("from")).alias("start"),
                                             (F.col("start") + F.col("to")).alias("end"))).alias("spans")))
-    cut = F.udf(without_spans, "kept binary, n_removed bigint, n_spans bigint", useArrow=False)
+    cut = F.udf(without_spans, "kept binary, removed array<struct<start:int,end:int>>", useArrow=False)
     none = F.lit([]).cast("array<struct<start:int,end:int>>")
+    n_bytes = F.octet_length("text").cast("long")
     return (texts.join(removed, "doc_id", "left").withColumn("cut", cut("text", F.coalesce("spans", none)))
-            .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "cut.n_removed", "cut.n_spans", "cut.kept"))
+            .select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("cut.kept")).alias("n_removed"),
+                    F.size("cut.removed").cast("long").alias("n_spans"), "cut.kept", "cut.removed"))

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from formwatch.llm.common import stored, text_or_empty
 
+CHUNK_PARTS = 256
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -114,7 +116,8 @@ def spans(text: Column, rule: Rule, order: int) -> Column:
     """Matches of a rule as an array of (start, order, end, kind).
 
     ``split`` gives the text between matches and ``regexp_extract_all`` the matches
-    themselves; their lengths add up to the positions."""
+    themselves; their lengths add up to the positions.  Spans are gathered in chunks, as each
+    step copies the array that it adds to: the work would grow with the square of the matches."""
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
@@ -129,7 +132,20 @@ def spans(text: Column, rule: Rule, order: int) -> Column:
                                                 F.concat(state["spans"], F.array(span)))
                         .otherwise(state["spans"]).alias("spans"))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state["spans"])
+    def chunk(all_parts: Column, i: Column) -> Column:
+        """Length and spans of one chunk of parts, counted from the chunk's start."""
+        return F.aggregate(F.slice(all_parts, i * CHUNK_PARTS + 1, CHUNK_PARTS), F.struct(F.lit(0).alias("at"), none.alias("spans")), step)
+
+    def append(state: Column, part: Column) -> Column:
+        moved = F.transform(part["spans"], lambda s: F.struct(
+            (s["start"] + state["at"]).alias("start"), s["order"].alias("order"), (s["end"] + state["at"]).alias("end"), s["kind"].alias("kind")))
+        return F.struct((state["at"] + part["at"]).alias("at"), F.concat(state["chunks"], F.array(moved)).alias("chunks"))
+
+    # The outer array of one element names the parts, so that they are computed once.
+    chunks = F.transform(F.array(parts), lambda p: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(p) - 1) / CHUNK_PARTS).cast("int")), lambda i: chunk(p, i)))[0]
+    found = F.aggregate(chunks, F.struct(F.lit(0).alias("at"), F.array(none).alias("chunks")), append,
+                        lambda state: F.flatten(state["chunks"]))
     return F.when(F.regexp_like(text, pattern), found).otherwise(none)
 
 
