@@ -10,13 +10,14 @@ read back.  Parameters default to ``RunParams()``; pass ``params`` to change the
 from __future__ import annotations
 
 import logging
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formwatch.operators import (classifier, dimensions, history, identity, incremental, positions, quality,
-                                 reports, views)
+from formwatch.operators import (classifier, compliance, dimensions, history, identity, incremental, positions, quality,
+                                 reports, securities, views)
+from formwatch.operators.kpi_history import kpi_history
 from formwatch.params import RunParams
 from formwatch.plans import dashboard, refresh, stages
 from formwatch.plans.runs import DailyRun
@@ -270,6 +271,33 @@ def signal_followup(spark: SparkSession, base_dir: str) -> DataFrame:
                                      read_table(spark, base_dir, "quarterly_positions"))
 
 
+def security_master_build(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Write the security master, which names the company behind every issuer that institutions hold; return it.
+
+    With a lasting ``root`` each build replaces the one before."""
+    lines = read_table(spark, base_dir, "quarterly_positions").dropDuplicates(["line_id"]).select("cusip", "issuer_name")
+    reported = read_table(spark, base_dir, "holding_reports").select("cusip", "issuer_name").unionByName(lines)
+    path = f"{root or new_run_folder(spark, 'security_master_build')}/silver/dim_securities"
+    return spark.read.parquet(sinks.write_overwrite(securities.security_master(trades(spark, base_dir), reported), path))
+
+
+def signal_backtest(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT, horizon: int = 90) -> DataFrame:
+    """How prices moved after buy and sell signals of each strength, by quarter."""
+    return securities.signal_backtest(trades(spark, base_dir), params.as_of, horizon, params.min_score)
+
+
+def short_swing_profits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profits of insiders who bought and sold the same security within six months."""
+    return compliance.short_swing_profits(dedup_facts(spark, base_dir))
+
+
+def risk_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the risk score and category of every insider trade by filing month; return them."""
+    scored = compliance.risk_indicators(trades(spark, base_dir))
+    path = f"{new_run_folder(spark, 'risk_indicators')}/gold/risk_indicators"
+    return spark.read.parquet(sinks.write_calendar_partitioned(scored, path, "filing_date")).select(scored.columns)
+
+
 def gold_view_refresh(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     """Publish the eight gold views under their names and report each view's row count."""
     # The views read only the scope, so the lookback bound can prune the raw scan.
@@ -292,6 +320,17 @@ def incremental_gold_refresh(spark: SparkSession, base_dir: str, mark: datetime
 
 # Reports --------------------------------------------------------------------------------
 
+def kpi_history_backfill(spark: SparkSession, base_dir: str, first: date = date(2024, 1, 1), last: date = date(2024, 12, 31),
+                         params: RunParams = DEFAULT, root: str | None = None) -> DataFrame:
+    """Store the headline indicators of every night from ``first`` to ``last``, as its run would have
+    published them; return those nights.  In a lasting ``root`` other nights stay as they are."""
+    raw = read_table(spark, base_dir, "insider_filings").where(F.col("ingest_time") < F.lit(last + timedelta(days=1)))
+    cutoff = first - timedelta(days=params.lookback_days)
+    nights = kpi_history(silver_trades(prune_raw_filing_date(raw, cutoff), keep=("ingest_time",)), first, last, params)
+    root = root or new_run_folder(spark, "kpi_history_backfill")
+    return refresh.replace_nights(nights, f"{root}/gold/kpi_history", first, last)
+
+
 def dashboard_refresh(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT,
                       filters: dashboard.Filters = dashboard.Filters()) -> DataFrame:
     """Store the rows of all 23 dashboard reports under the viewer's filters; return a row count for each."""

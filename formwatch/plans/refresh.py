@@ -14,7 +14,7 @@ simply run again."""
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from formwatch.functions.labels import sentiment_label
 from formwatch.operators import views
 from formwatch.params import RunParams
+from formwatch.session import checkpoint_root
 from formwatch.sources.bronze import LOAD, load_name
 from formwatch.sources.schemas import LOAD_MARK_SCHEMA, TRADE_COLUMNS
 from formwatch.sources.silver import silver_trades
@@ -104,3 +105,21 @@ def load_new_trades(raw: DataFrame, root: str, params: RunParams, until: datetim
         f"{root}/audit/load_marks")
     return read_if_present(spark, f"{root}/gold/sentiment_changes", f"{CHANGES_SCHEMA}, {LOAD} string").where(
         F.col(LOAD) == load).drop(LOAD)
+
+
+def replace_nights(rows: DataFrame, path: str, first: date, last: date) -> DataFrame:
+    """Put ``rows``, with a text metric_date from ``first`` to ``last``, in the place of those nights' rows
+    in the table at ``path``; return them as stored.
+
+    The table is kept by month.  Other nights of the first and last month are written again with the new ones."""
+    spark = rows.sparkSession
+    month = F.substring("metric_date", 1, 7)
+    staged = rows.withColumn("month", month)
+    covered = F.col("metric_date").between(first.isoformat(), last.isoformat())
+    stored = read_if_present(spark, path, staged.schema)
+    others = stored.where(F.col("month").isin(first.isoformat()[:7], last.isoformat()[:7]) & ~covered)
+    checkpoint_root(spark)
+    # Checkpointed, since the rows replace what some of them are read from.
+    merged = staged.unionByName(others).checkpoint()
+    replace_partitions(merged.hint("rebalance", "month"), path, "month")
+    return read_if_present(spark, path, staged.schema).where(covered).select(rows.columns)
