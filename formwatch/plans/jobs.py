@@ -19,7 +19,7 @@ from formwatch.operators import (classifier, compliance, dimensions, history, id
                                  reports, securities, views)
 from formwatch.operators.kpi_history import kpi_history
 from formwatch.params import RunParams
-from formwatch.plans import dashboard, refresh, stages
+from formwatch.plans import dashboard, refresh, stages, withdrawal
 from formwatch.plans.runs import DailyRun
 from formwatch.session import checkpoint_root, new_run_folder
 from formwatch.sources import bronze, sinks
@@ -324,13 +324,26 @@ def kpi_history_backfill(spark: SparkSession, base_dir: str, first: date = date(
                          params: RunParams = DEFAULT, root: str | None = None) -> DataFrame:
     """Store the headline indicators of every night from ``first`` to ``last``, as its run would have
     published them; return those nights.  In a lasting ``root`` other nights stay as they are."""
-    raw = read_table(spark, base_dir, "insider_filings").where(F.col("ingest_time") < F.lit(last + timedelta(days=1)))
+    raw = read_table(spark, base_dir, "insider_filings").where(
+        F.col("ingest_time") <= F.lit(datetime(last.year, last.month, last.day, 23, tzinfo=timezone.utc)))
     cutoff = first - timedelta(days=params.lookback_days)
     nights = kpi_history(silver_trades(prune_raw_filing_date(raw, cutoff), keep=("ingest_time",)), first, last, params)
     root = root or new_run_folder(spark, "kpi_history_backfill")
     return refresh.replace_nights(nights, f"{root}/gold/kpi_history", first, last)
 
 
+def faulty_file_withdrawal(spark: SparkSession, base_dir: str, first: date = date(2024, 7, 1), last: date = date(2024, 7, 7),
+                           params: RunParams = DEFAULT) -> DataFrame:
+    """Load all trades, then withdraw every source file with a row that arrived from ``first`` to ``last``
+    (UTC); return the company-days whose published sentiment lost trades."""
+    root = new_run_folder(spark, "faulty_file_withdrawal")
+    raw = read_table(spark, base_dir, "insider_filings")
+    withdrawal.load_trades(raw, root, params)
+    start, end = (datetime(d.year, d.month, d.day, tzinfo=timezone.utc) for d in (first, last + timedelta(days=1)))
+    files = raw.where((F.col("ingest_time") >= F.lit(start)) & (F.col("ingest_time") < F.lit(end))).select("source_file")
+    return withdrawal.withdraw_files(files, root, params)
+
+
 def dashboard_refresh(spark: SparkSession, base_dir: str, params: RunParams = DEFAULT,
                       filters: dashboard.Filters = dashboard.Filters()) -> DataFrame:
     """Store the rows of all 23 dashboard reports under the viewer's filters; return a row count for each."""

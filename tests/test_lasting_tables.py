@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 import pytest
 from formwatch.operators import history, views
 from formwatch.params import RunParams
-from formwatch.plans import jobs, refresh
+from formwatch.plans import jobs, refresh, withdrawal
 from formwatch.plans.runs import TASKS
 from formwatch.sources import bronze, validation
 from formwatch.sources.schemas import RAW_INSIDER_SCHEMA
@@ -124,3 +124,26 @@ def test_a_failed_run_is_repaired(spark, sf0001, tmp_path):
     run_row = history.current_runs(spark.read.parquet(f"{tmp_path}/audit/pipeline_runs")).first()
     assert (run_row["status"], run_row["successful_tasks"]) == ("SUCCESS", 4) and run_row["end_time"] is not None
     assert run.repair().first()["status"] == "SUCCESS" and len(run.attempts().collect()) == 7  # nothing left to repair
+
+
+def test_withdrawn_files_leave_no_trace_and_stay_out(spark, tmp_path):
+    def named(name, *of):
+        return [(*row[:12], name, row[13]) for row in of]
+
+    good = named("good.csv", filing(1), filing(1, side="D"), filing(2, company="KEPT", cik="2"))
+    bad = named("bad.csv", filing(1), filing(3, filed="2024-08-01"), filing(3, filed=None), filing(3, company="GONE", score="1"))
+    everything, root, clean = raw(spark, *good, *bad), str(tmp_path / "a"), str(tmp_path / "b")
+    files = spark.createDataFrame([("bad.csv",)], "source_file string")
+
+    def tables(folder):
+        return {t: rows(spark.read.parquet(f"{folder}/{t}")) for t in ("silver/trades", "silver/dim_companies", "silver/dim_insiders", "gold/insider_sentiment")}
+
+    withdrawal.load_trades(raw(spark, *good), clean, PARAMS)
+    withdrawal.load_trades(everything, root, PARAMS)
+    assert tables(root) != tables(clean)
+    assert rows(withdrawal.withdraw_files(files, root, PARAMS)) == Counter([
+        ("ACME", date(2024, 6, 10), 3, "BULLISH", 2, "NEUTRAL"), ("ACME", date(2024, 8, 1), 1, "BULLISH", 0, None)])
+    assert tables(root) == tables(clean)
+    assert withdrawal.withdraw_files(files, root, PARAMS).count() == 0
+    withdrawal.load_trades(everything, root, PARAMS)
+    assert tables(root) == tables(clean) and spark.read.parquet(f"{root}/audit/repairs").count() == 1
