@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,25 +25,62 @@ RISK_BANDS = [(60, "HIGH"), (30, "MEDIUM")]
 
 
 def _swing_matcher():
-    # Defined inside a factory so the function ships to Python workers by value and needs no
+    # Defined inside a factory so the functions ship to Python workers by value and need no
     # import of this package there.
-    def match_swings(rows: pd.DataFrame) -> pd.DataFrame:
-        """Match one insider's sales with purchases: the dearest sale takes the cheapest shares first."""
-        sides = {code: list(part.itertuples(index=False)) for code, part in rows.groupby("code")}
-        purchases = sorted(sides.get(PURCHASE, []), key=lambda t: (t.price, t.day))
-        left = [int(p.shares) for p in purchases]
-        matched, profit = 0, 0.0
-        for sale in sorted(sides.get(SALE, []), key=lambda t: (-t.price, t.day)):
-            wanted = int(sale.shares)
-            for i, purchase in enumerate(purchases):
-                if not wanted or purchase.price >= sale.price:
+    def matched(purchases: list, sales: list) -> tuple[int, float]:
+        """Shares and profit of one stretch; trades are (day, until, price, shares) in order of day.
+
+        The dearest sale takes the cheapest shares first.  Purchases that fit a sale's date lie next to
+        each other, and a tree of minima finds the cheapest open one among them in a few steps."""
+        n = len(purchases)
+        days, untils, prices, left = map(list, zip(*purchases))
+        cheapest = sorted(range(n), key=prices.__getitem__)
+        tree = [n] * (2 * n)
+        for rank, i in enumerate(cheapest):
+            tree[n + i] = rank
+        for node in range(n - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        total, profit = 0, 0.0
+        for day, until, price, wanted in sorted(sales, key=lambda s: (-s[2], s[0])):
+            first, end = bisect_right(untils, day), bisect_left(days, until)
+            while wanted:
+                rank, low, high = n, first + n, end + n
+                while low < high:
+                    if low & 1:
+                        rank, low = min(rank, tree[low]), low + 1
+                    if high & 1:
+                        high -= 1
+                        rank = min(rank, tree[high])
+                    low, high = low >> 1, high >> 1
+                if rank == n or prices[cheapest[rank]] >= price:
                     break
-                earlier, later = sorted((purchase, sale), key=lambda t: t.day)
-                if left[i] and later.day < earlier.until:
-                    taken = min(wanted, left[i])
-                    wanted, left[i] = wanted - taken, left[i] - taken
-                    matched, profit = matched + taken, profit + taken * (sale.price - purchase.price)
-        return pd.DataFrame({**{c: [rows[c].iloc[0]] for c in GROUP}, "matched_shares": [str(matched)], "profit": [profit]})
+                i = cheapest[rank]
+                taken = min(wanted, left[i])
+                wanted, left[i] = wanted - taken, left[i] - taken
+                total, profit = total + taken, profit + taken * (price - prices[i])
+                if not left[i]:
+                    node = n + i
+                    tree[node] = n
+                    while node > 1:
+                        node >>= 1
+                        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        return total, profit
+
+    def match_swings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Match stretch by stretch; the rows of one follow each other in order of day."""
+        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+        found = []
+        for key, trades in groupby(rows, key=itemgetter(0, 1, 2, 3)):
+            sides = {PURCHASE: [], SALE: []}
+            for *_, code, day, until, price, shares in trades:
+                sides[code].append((day, until, price, int(shares)))
+            shares, profit = matched(sides[PURCHASE], sides[SALE])
+            if shares:
+                found.append((*key[:3], str(shares), profit))
+            if len(found) == 10_000:
+                yield pd.DataFrame(found, columns=[*GROUP, "matched_shares", "profit"])
+                found = []
+        yield pd.DataFrame(found, columns=[*GROUP, "matched_shares", "profit"])
     return match_swings
 
 
@@ -48,7 +90,8 @@ def short_swing_profits(facts: DataFrame) -> DataFrame:
 
     Trades of one day, side and price are added up first.  An insider's trades are then split
     wherever six months pass without one, as no match reaches across, and only stretches with both
-    purchases and sales are matched.  Blank names stand for no one and are left out."""
+    purchases and sales are matched, one after the other as they stream through a task.  Blank names
+    stand for no one and are left out."""
     usable = facts.where(F.col("transaction_code").isin(PURCHASE, SALE) & F.col("insider_name").isNotNull() & F.col("security_title").isNotNull()
                          & F.col("transaction_date").isNotNull() & (F.col("shares") > 0) & (F.col("price_per_share") > 0))
     moment = [F.col("transaction_code").alias("code"), F.col("transaction_date").alias("day"), F.col("price_per_share").alias("price")]
@@ -56,6 +99,7 @@ def short_swing_profits(facts: DataFrame) -> DataFrame:
     trades = (usable.groupBy("cik", "insider_name", "security_title", *moment).agg(shares)
               .withColumns({"insider_key": name_key("insider_name"), "security_key": name_key("security_title")})
               .where("insider_key is not null and security_key is not null")
+              .repartition(*GROUP)  # all that follows works within a group
               .groupBy(*GROUP, "code", "day", "price").agg(shares)
               .withColumn("until", F.add_months("day", SWING_MONTHS)))
     in_order = Window.partitionBy(*GROUP).orderBy("day")
@@ -63,9 +107,10 @@ def short_swing_profits(facts: DataFrame) -> DataFrame:
     stretches = trades.withColumn("apart", apart).withColumn("stretch", F.sum("apart").over(in_order)).drop("apart")
     whole = Window.partitionBy(*GROUP, "stretch")
     both_sides = stretches.withColumn("sides", F.min("code").over(whole) != F.max("code").over(whole)).where("sides").drop("sides")
-    matched = both_sides.groupBy(*GROUP, "stretch").applyInPandas(
-        _swing_matcher(), "cik string, insider_key string, security_key string, matched_shares string, profit double")
-    return (matched.where("matched_shares <> '0'").groupBy(*GROUP)
+    matched = (both_sides.select(*GROUP, "stretch", "code", F.unix_date("day").alias("day"), F.unix_date("until").alias("until"), "price", "shares")
+               .sortWithinPartitions(*GROUP, "stretch", "day")
+               .mapInPandas(_swing_matcher(), "cik string, insider_key string, security_key string, matched_shares string, profit double"))
+    return (matched.groupBy(*GROUP)
             .agg(F.sum(F.col("matched_shares").cast("decimal(38,0)")).cast("decimal(38,0)").alias("matched_shares"), F.sum("profit").alias("profit")))
 
 

@@ -1,10 +1,12 @@
 """Short-swing profits, risk scores and the stored KPI history, on filings made up for the tests."""
 
+import time
 from collections import Counter
 from datetime import date, datetime, timedelta, timezone
 from itertools import product
 from random import Random
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from formwatch.operators import compliance, views
@@ -53,6 +55,18 @@ def test_short_swing_profits_match_share_by_share(spark):
     assert got == {k: (n, round(p, 6)) for k, (n, p) in matched_share_by_share(rows).items()} and len(got) == 3
 
 
+def test_an_insider_with_very_many_trades_is_matched_in_seconds(spark):
+    # Each day has a sale, and a purchase that only fits sales of the half year around it.
+    one_day = F.expr("date_add(date'1900-01-01', cast(id div 2 as int))")
+    trades = spark.range(60_000).select(
+        F.lit("1").alias("cik"), F.lit("ACME").alias("company_name"), F.lit(None).cast("date").alias("filing_date"), F.lit("DOE").alias("insider_name"),
+        F.lit("Common").alias("security_title"), one_day.alias("transaction_date"), F.lit(2).cast("bigint").alias("shares"),
+        F.expr("if(id % 2 = 0, 1.0D, 2.0D)").alias("price_per_share"), F.expr("if(id % 2 = 0, 'P', 'S')").alias("transaction_code"))
+    began = time.monotonic()
+    assert [(int(r["matched_shares"]), r["profit"]) for r in compliance.short_swing_profits(trades).collect()] == [(60_000, 60_000.0)]
+    assert time.monotonic() - began < 60
+
+
 def test_risk_scores_rise_with_each_sign_and_ids_are_stable(spark):
     rows = [trade(), trade(), trade(acquired_disposed="D"), trade(acquired_disposed="D", shares_after_transaction=0.0, filing_date=date(2024, 9, 1), price_per_share=1e6),
             trade(insider_name="ROE", cik="2"), trade(insider_name="ROE"), tuple([None] * len(TRADE_COLUMNS))]
