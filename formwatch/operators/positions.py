@@ -7,6 +7,8 @@ over the issuer's share classes without notes and options."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,33 +112,74 @@ def value_attribution(changes: DataFrame) -> DataFrame:
     return parts.groupBy("cik", "quarter_date", "previous_quarter").agg(*sums)
 
 
-def portfolio_overlap(resolved: DataFrame, holders_per_task: int = 1000) -> DataFrame:
+def _overlap_matcher():
+    # Defined inside a factory so the function ships to Python workers by value and needs no
+    # import of this package there.
+    def nearest(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        """Best matches between two blocks of holders of one quarter, or within one block.
+
+        Each holder in turn meets the other block's positions in its issuers, so memory is bounded by
+        the two blocks and not by their pairs.  Ciks are in order: the first of equal matches stays."""
+        quarter, low, high = key
+        rows = rows.sort_values("cik")
+        ones, others = rows[rows["block"] == low], rows[rows["block"] == high]
+        if ones.empty or others.empty:
+            return pd.DataFrame(columns=["quarter_date", "cik", "millionths", "nearest_cik", "shared_issuers"])
+        n = len(others)
+        issuers, names = pd.factorize(np.concatenate(others["issuers"].to_list()))
+        order = np.argsort(issuers, kind="stable")
+        holder = np.repeat(np.arange(n), others["issuers"].map(len))[order]
+        weight = np.concatenate(others["weights"].to_list())[order]
+        holders = np.bincount(issuers)
+        starts = np.cumsum(holders) - holders
+        looked_up = pd.Index(names).get_indexer(np.concatenate(ones["issuers"].to_list()))
+        ends = np.cumsum(ones["issuers"].map(len).to_numpy())
+
+        best_of_one = np.zeros((len(ones), 3), np.int64)  # millionths, position of the match, shared issuers
+        best_of_other = np.zeros((n, 3), np.int64)
+        for i, (end, weights) in enumerate(zip(ends, ones["weights"])):
+            issuer = looked_up[end - len(weights):end]
+            weights, issuer = weights[issuer >= 0], issuer[issuer >= 0]
+            times = holders[issuer]
+            at = np.repeat(starts[issuer] - np.cumsum(times) + times, times) + np.arange(times.sum())
+            # Sums stay below 2^53, where doubles are exact.
+            shared = np.bincount(holder[at], np.minimum(np.repeat(weights, times), weight[at]), n).astype(np.int64)
+            common = np.bincount(holder[at], minlength=n)
+            if low == high:
+                shared[i] = 0
+            millionths = (shared + WEIGHT_STEPS // 2_000_000) // (WEIGHT_STEPS // 1_000_000)
+            first = millionths.argmax()
+            best_of_one[i] = millionths[first], first, common[first]
+            if low != high:
+                better = np.flatnonzero(millionths > best_of_other[:, 0])
+                best_of_other[better] = np.column_stack([millionths[better], np.full(len(better), i), common[better]])
+
+        def matches(side, best, opposite):
+            found = best[:, 0] > 0
+            return pd.DataFrame({"quarter_date": quarter, "cik": side["cik"].to_numpy()[found], "millionths": best[found, 0],
+                                 "nearest_cik": opposite["cik"].to_numpy()[best[found, 1]], "shared_issuers": best[found, 2]})
+        return pd.concat([matches(ones, best_of_one, others), matches(others, best_of_other, ones)])
+    return nearest
+
+
+def portfolio_overlap(resolved: DataFrame, holders_per_block: int = 2000) -> DataFrame:
     """For each holder and quarter the one whose portfolio overlaps most with its own.
 
-    Only holders that share an issuer are compared, by way of the list of each issuer's
-    holders.  A widely held issuer's list is cut into parts of about ``holders_per_task``, and each
-    part meets the whole list in a task of its own, so no issuer is too popular.  Pairs are counted
-    from one side and only the best match of each holder leaves the aggregation."""
-    held = stock_positions(resolved).where("market_value > 0")
-    total = held.groupBy("cik", "quarter_date").agg(F.sum("market_value").alias("total"))
-    weight = F.round(F.col("market_value") / F.col("total") * WEIGHT_STEPS).cast("long")
-    weights = held.join(total, ["cik", "quarter_date"]).select("quarter_date", "issuer", "cik", weight.alias("weight"))
-    sizes = weights.groupBy("quarter_date", "issuer").agg(F.ceil(F.count("*") / holders_per_task).cast("int").alias("parts"))
-    listed = weights.join(sizes, ["quarter_date", "issuer"])
-    one = listed.select("quarter_date", "issuer", F.pmod(F.xxhash64("cik"), "parts").cast("int").alias("part"),
-                        F.col("cik").alias("one"), F.col("weight").alias("of_one"))
-    all_parts = listed.select("quarter_date", "issuer", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-                              F.col("cik").alias("other"), F.col("weight").alias("of_other"))
-    pairs = (one.join(all_parts, ["quarter_date", "issuer", "part"]).where("one < other")
-             .groupBy("quarter_date", "one", "other")
-             .agg(F.sum(F.least("of_one", "of_other")).alias("shared"), F.count("*").alias("shared_issuers")))
-    overlap = F.expr(f"(shared + {WEIGHT_STEPS // 2_000_000}) div {WEIGHT_STEPS // 1_000_000}")
-    seen = pairs.withColumn("millionths", overlap).where("millionths > 0")
-    both = seen.select("quarter_date", F.explode(F.array(
-        F.struct(F.col("one").alias("cik"), F.struct((-F.col("millionths")).alias("order"), F.col("other").alias("nearest_cik"), "shared_issuers").alias("match")),
-        F.struct(F.col("other").alias("cik"), F.struct((-F.col("millionths")).alias("order"), F.col("one").alias("nearest_cik"), "shared_issuers").alias("match")),
-    )).alias("side"))
-    return both.groupBy("quarter_date", "side.cik").agg(F.min("side.match").alias("match")).select(
+    A quarter's holders are dealt into blocks of about ``holders_per_block``, and every two blocks
+    meet in a task of their own.  So all pairs are compared, but only the best match of each holder
+    leaves a task, and neither a popular issuer nor a quarter with many holders is too large for one."""
+    held = stock_positions(resolved).where("market_value > 0 and cik is not null")
+    blocks = held.groupBy("quarter_date").agg(F.ceil(F.count_distinct("cik") / holders_per_block).cast("int").alias("blocks"))
+    portfolios = held.groupBy("quarter_date", "cik").agg(
+        F.collect_list(F.struct("issuer", "market_value")).alias("positions"), F.sum("market_value").alias("total"))
+    weights = F.transform("positions", lambda p: F.round(p["market_value"] / F.col("total") * WEIGHT_STEPS).cast("long"))
+    dealt = portfolios.join(F.broadcast(blocks), "quarter_date").select(
+        "quarter_date", "cik", F.col("positions.issuer").alias("issuers"), weights.alias("weights"),
+        F.pmod(F.xxhash64("cik"), "blocks").cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("meets"))
+    matches = (dealt.groupBy("quarter_date", F.least("block", "meets").alias("low"), F.greatest("block", "meets").alias("high"))
+               .applyInPandas(_overlap_matcher(), "quarter_date date, cik string, millionths bigint, nearest_cik string, shared_issuers bigint"))
+    best = F.min(F.struct((-F.col("millionths")).alias("order"), "nearest_cik", "shared_issuers")).alias("match")
+    return matches.groupBy("quarter_date", "cik").agg(best).select(
         "quarter_date", "cik", "match.nearest_cik", (-F.col("match.order") / 1e6).alias("overlap"), "match.shared_issuers")
 
 

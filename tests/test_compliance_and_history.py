@@ -1,4 +1,4 @@
-"""Short-swing profits, risk scores and the stored KPI history, on filings made up for the tests."""
+"""Short-swing profits, risk scores, portfolio overlap and the stored KPI history, on filings made up for the tests."""
 
 import time
 from collections import Counter
@@ -9,7 +9,7 @@ from random import Random
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
-from formwatch.operators import compliance, views
+from formwatch.operators import compliance, positions, views
 from formwatch.operators.kpi_history import kpi_history
 from formwatch.params import RunParams
 from formwatch.plans.refresh import replace_nights
@@ -67,6 +67,26 @@ def test_an_insider_with_very_many_trades_is_matched_in_seconds(spark):
     assert time.monotonic() - began < 60
 
 
+def test_portfolio_overlap_compares_all_holders_block_by_block(spark):
+    random = Random(5)
+    values = {(f"2024-0{q}-30", f"h{h:02d}", f"ISSUE{i}"): float(random.choice([1, 1, 2, 5])) for q in (6, 9) for h in range(25) for i in random.sample(range(9), 3)}
+    values["2024-06-30", "alone", "OTHERS"] = 1.0
+    lines = spark.createDataFrame([(q, h, f"{i}10"[:9], v) for (q, h, i), v in values.items()], "q string, cik string, cusip string, market_value double").selectExpr(
+        "cast(q as date) quarter_date", "cik", "cusip", "market_value", "1L shares_amount", "'SH' shares_type", "'COM' security_class")
+    expected = {}
+    for quarter, one in {k[:2] for k in values}:
+        held = {h: {i: v for (q, k, i), v in values.items() if (q, k) == (quarter, h)} for h in {k[1] for k in values if k[0] == quarter}}
+        share = {h: {i: v / sum(p.values()) for i, v in p.items()} for h, p in held.items()}
+        best = min((-round(sum(min(w, share[h][i]) for i, w in share[one].items() if i in share[h]), 6), h, len(share[one].keys() & share[h].keys())) for h in share if h != one)
+        if best[0] < 0:
+            expected[quarter, one] = (best[1], -best[0], best[2])
+    for size in (4, 2000):
+        found = positions.portfolio_overlap(lines, size)
+        assert {(str(r[0]), r[1]): tuple(r[2:]) for r in found.collect()} == expected and len(expected) == 50
+    # Positions aren't joined with each other: the pairs of a popular issuer's holders would be too many.
+    assert "SortMergeJoin" not in found._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_risk_scores_rise_with_each_sign_and_ids_are_stable(spark):
     rows = [trade(), trade(), trade(acquired_disposed="D"), trade(acquired_disposed="D", shares_after_transaction=0.0, filing_date=date(2024, 9, 1), price_per_share=1e6),
             trade(insider_name="ROE", cik="2"), trade(insider_name="ROE"), tuple([None] * len(TRADE_COLUMNS))]
