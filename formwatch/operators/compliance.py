@@ -105,10 +105,10 @@ def short_swing_profits(facts: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*GROUP).orderBy("day")
     apart = F.coalesce(F.col("day") >= F.lag("until").over(in_order), F.lit(False)).cast("int")
     stretches = trades.withColumn("apart", apart).withColumn("stretch", F.sum("apart").over(in_order)).drop("apart")
-    whole = Window.partitionBy(*GROUP, "stretch")
+    whole = Window.partitionBy(*GROUP, "stretch").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     both_sides = stretches.withColumn("sides", F.min("code").over(whole) != F.max("code").over(whole)).where("sides").drop("sides")
-    matched = (both_sides.select(*GROUP, "stretch", "code", F.unix_date("day").alias("day"), F.unix_date("until").alias("until"), "price", "shares")
-               .sortWithinPartitions(*GROUP, "stretch", "day")
+    matched = (both_sides.sortWithinPartitions(*GROUP, "stretch", "day")
+               .select(*GROUP, "stretch", "code", F.unix_date("day").alias("day"), F.unix_date("until").alias("until"), "price", "shares")
                .mapInPandas(_swing_matcher(), "cik string, insider_key string, security_key string, matched_shares string, profit double"))
     return (matched.groupBy(*GROUP)
             .agg(F.sum(F.col("matched_shares").cast("decimal(38,0)")).cast("decimal(38,0)").alias("matched_shares"), F.sum("profit").alias("profit")))
