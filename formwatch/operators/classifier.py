@@ -20,6 +20,7 @@ from formwatch.sources.schemas import TRADE_COLUMNS
 
 CATEGORICAL = ["transaction_code", "acquired_disposed", "security_title"]
 NUMERIC = ["shares", "price_per_share", "shares_after_transaction"]
+ROWS_PER_TASK = 500_000
 OUTPUT_COLUMNS = ["cik", "insider_name", "filing_date", "shares", "price_per_share",
                   "transaction_code", "label", "predicted_label"]
 
@@ -55,16 +56,20 @@ def build_pipeline(seed: int = 7, trees: int = 20, depth: int = 6) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, label_ix, assembler, forest])
 
 
+def spread(train: DataFrame, rows: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Training data in at least as many parts as the cluster runs at once, and in more if a part
+    would hold over ``rows_per_task`` of the ``rows``: the forest keeps its own, much wider copy of
+    each part, so a task's share must not grow with the table."""
+    parts = max(train.sparkSession.sparkContext.defaultParallelism, -(-rows // rows_per_task))
+    return train.repartition(parts) if train.rdd.getNumPartitions() < parts else train
+
+
 def train_and_score(trades: DataFrame, seed: int = 7) -> DataFrame:
     """Fit on four fifths of the labeled trades and score the held-out fifth."""
     labeled = _features(labeled_trades(trades).withColumn("__holdout", holdout_flag(trades)))
     train = labeled.where(~F.col("__holdout"))
-    # Training makes several passes; keep the features cached and spread over at least
-    # the cluster's default parallelism so every pass uses all executors.
-    parallelism = trades.sparkSession.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < parallelism:
-        train = train.repartition(parallelism)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    # Training makes several passes, so the features are cached.
+    train = spread(train, labeled_trades(trades).count()).persist(StorageLevel.MEMORY_AND_DISK)
     test = labeled.where(F.col("__holdout"))
     model = build_pipeline(seed).fit(train)  # several passes: indexers, then the forest
     train.unpersist()

@@ -108,6 +108,12 @@ def test_classifier_beats_majority_on_holdout(spark, sf001):
     assert len(scored) == holdout
 
 
+def test_training_parts_stay_small_in_a_large_table(spark):
+    from formwatch.operators import classifier
+    parts = classifier.spread(spark.range(0, 20_000, 1, 2), 20_000, rows_per_task=500).rdd.glom().map(len).collect()
+    assert len(parts) == 40 and max(parts) <= 600 and sum(parts) == 20_000
+
+
 def test_sample_is_stable_and_keeps_copies_together(spark, sf001):
     trades = jobs.trades(spark, sf001)
     total = trades.count()
