signal_backtest: find both prices of a signal in one ordered pass

Symptom: The query wrote and read 221 MB of shuffle data for 0.05 GB of filings.
Evidence: The signals were worked out twice, once to look prices up and once to be joined with them, so trades were scanned three times and ten exchanges ran, two of them for the join.
Fix: Signals go through the window over a security's prices themselves, and two frames give the entry and the exit price, so the second copy of the signals and the join are gone.
Effect: at 1 GB of input CPU 1011 -> 704 s, shuffle 2.35 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.27 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 453 -> 302 MB; at 6 GB of input CPU 4180 -> 2958 s, shuffle 14.32 -> 8.26 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 1.62 GB, longest task 32 -> 39 s, peak JVM execution memory of a task 872 -> 436 MB; with hot keys, at 1 GB of input CPU 900 -> 694 s, shuffle 2.10 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.26 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -48,33 +48,32 @@ def signal_backtest(trades: DataFrame, as_of: date, horizon: int = 90, min_score
     """Per quarter, signal type and strength: how prices moved in the ``horizon`` days after a signal.
 
     The entry price is the latest one of the ``horizon`` days up to the filing, the exit price the latest
-    one of those after it.  Both are found in one ordered pass over each security's priced days and
-    filing days, of which there are no more than calendar days however often it is traded."""
+    one of those after it.  Both are found in one ordered pass over each security's priced days and its
+    signals, which are counted per filing day first, however often it is traded."""
     side = F.when(is_buy(), "BUY").when(is_sell(), "SELL")
-    key = ["cik", "title", "filing_date"]
-    signals = (score_filter(trades, min_score).where(F.col("filing_date") <= F.date_sub(F.lit(as_of), horizon))
+    filed = F.col("filing_date")
+    signals = (score_filter(trades, min_score).where(filed <= F.date_sub(F.lit(as_of), horizon))
                .groupBy("cik", "security_title", "filing_date", side.alias("signal_type"), signal_strength().alias("signal_strength"))
                .agg(F.count("*").alias("n")).where("signal_type is not null")
-               .withColumn("title", name_key("security_title"))
-               .groupBy(*key, "signal_type", "signal_strength").agg(F.sum("n").alias("n")))
-    filed = F.col("filing_date")
-    lookups = signals.where("title is not null").select(*key).distinct().select(*key, F.explode(F.array(
-        F.struct(filed.alias("at"), F.lit(False).alias("after")),
-        F.struct(F.date_add(filed, horizon).alias("at"), F.lit(True).alias("after")))).alias("when")).select(*key, "when.*")
-    quotes = daily_prices(trades).select("cik", "title", F.col("day").alias("at"), F.struct("day", "price").alias("quote"))
-    # Rows of one day are peers, so that a lookup sees the price of its own day.
-    latest = F.last("quote", ignorenulls=True).over(Window.partitionBy("cik", "title").orderBy("at"))
-    found = quotes.unionByName(lookups, allowMissingColumns=True).withColumn("quote", latest).where("filing_date is not null")
-    prices = found.groupBy(*key).agg(
-        F.max(F.when(~F.col("after") & (F.col("quote.day") >= F.date_sub(filed, horizon)), F.col("quote.price"))).alias("entry"),
-        F.max(F.when(F.col("after") & (F.col("quote.day") > filed), F.col("quote.price"))).alias("exit"))
+               .select("cik", name_key("security_title").alias("title"), filed.alias("at"), "filing_date", "signal_type", "signal_strength", "n"))
+    # A NULL id or title names no security, so its signals find no price.
+    quotes = daily_prices(trades).where("cik is not null").select("cik", "title", F.col("day").alias("at"), F.struct("day", "price").alias("quote"))
+    in_order = Window.partitionBy("cik", "title").orderBy(F.unix_date("at"))
+
+    def latest(days: int):
+        """The last quote up to so many days after the row's own day, that day included."""
+        return F.last("quote", ignorenulls=True).over(in_order.rangeBetween(Window.unboundedPreceding, days))
+
+    priced = (quotes.unionByName(signals, allowMissingColumns=True)
+              .withColumns({"before": latest(0), "after": latest(horizon)}).where("filing_date is not null")
+              .withColumns({"entry": F.when(F.col("before.day") >= F.date_sub(filed, horizon), F.col("before.price")),
+                            "exit": F.when(F.col("after.day") > filed, F.col("after.price"))}))
 
     def count(condition: str):
         return F.coalesce(F.sum(F.when(F.expr(condition), F.col("n"))), F.lit(0).cast("bigint"))
 
     change = 100 * (F.col("exit") / F.col("entry") - 1)
-    return (signals.join(prices, key, "left")
-            .groupBy(quarter_end("filing_date").alias("quarter_date"), "signal_type", "signal_strength")
+    return (priced.groupBy(quarter_end("filing_date").alias("quarter_date"), "signal_type", "signal_strength")
             .agg(F.sum("n").alias("signals"), count("entry is not null and exit is not null").alias("priced_signals"),
                  count("exit > entry").alias("rises"), count("exit < entry").alias("falls"), F.sum(change * F.col("n")).alias("total"))
             .select("quarter_date", "signal_type", "signal_strength", "signals", "priced_signals", "rises", "falls",

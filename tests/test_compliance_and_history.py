@@ -1,4 +1,4 @@
-"""Short-swing profits, risk scores, portfolio overlap and the stored KPI history, on filings made up for the tests."""
+"""Short-swing profits, signal backtests, risk scores, portfolio overlap and the stored KPI history, on filings made up for the tests."""
 
 import time
 from collections import Counter
@@ -9,7 +9,7 @@ from random import Random
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
-from formwatch.operators import compliance, positions, views
+from formwatch.operators import compliance, positions, securities, views
 from formwatch.operators.kpi_history import kpi_history
 from formwatch.params import RunParams
 from formwatch.plans.refresh import replace_nights
@@ -67,6 +67,24 @@ def test_an_insider_with_very_many_trades_is_matched_in_seconds(spark):
     assert time.monotonic() - began < 60
 
 
+def test_signals_are_priced_within_the_horizon_on_each_side(spark):
+    def priced(day, price, **of):
+        return trade(transaction_date=day, price_per_share=price, confidence_score=None, **of)
+
+    filed = date(2024, 6, 10)
+    quotes = [priced(filed - timedelta(90), 2.0), priced(filed + timedelta(90), 3.0), priced(filed + timedelta(91), 9.0),
+              priced(filed - timedelta(91), 1.0, cik="2"), priced(filed + timedelta(1), 1.0, cik="2"),
+              priced(filed, 4.0, cik="3"), priced(filed, 4.0, cik=None), priced(filed + timedelta(5), 5.0, cik=None)]
+    unpriced = dict(price_per_share=None, filing_date=filed)
+    signals = [trade(**unpriced), trade(**unpriced), trade(**unpriced, security_title=" common "),  # one security, spelled twice
+               trade(**unpriced, cik="2"), trade(**unpriced, cik="3"),  # no entry price, no exit price
+               trade(**unpriced, cik=None), trade(**unpriced, security_title=None), trade(**unpriced, security_title=" "),
+               trade(**unpriced, acquired_disposed=None), trade(**{**unpriced, "filing_date": None}), trade(**unpriced, confidence_score=10)]
+    got = securities.signal_backtest(spark.createDataFrame(quotes + signals, TRADE_SCHEMA), date(2024, 12, 31)).drop("signal_strength").collect()
+    assert [tuple(r) for r in got] == [(date(2024, 6, 30), "BUY", 8, 3, 3, 0, 50.0)]
+    assert securities.signal_backtest(spark.createDataFrame([], TRADE_SCHEMA), date(2024, 12, 31)).count() == 0
+
+
 def test_portfolio_overlap_compares_all_holders_block_by_block(spark):
     random = Random(5)
     values = {(f"2024-0{q}-30", f"h{h:02d}", f"ISSUE{i}"): float(random.choice([1, 1, 2, 5])) for q in (6, 9) for h in range(25) for i in random.sample(range(9), 3)}

@@ -100,3 +100,9 @@ def test_name_normalization_runs_after_aggregation(spark, sf0001):
 def test_both_date_bounds_reach_the_scan(spark, sf0001, name):
     text = plan(getattr(jobs, name)(spark, sf0001))
     assert "GreaterThanOrEqual(filing_date,2024-" in text and "LessThanOrEqual(filing_date,2024-12-31)" in text
+
+
+def test_signals_and_prices_meet_in_one_pass(spark, sf0001):
+    text = plan(jobs.signal_backtest(spark, sf0001))
+    tree = text.split("\n\n")[0]
+    assert scans(text) == 2 and "Join" not in tree and tree.count("Window") == 1
