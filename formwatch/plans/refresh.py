faulty_file_withdrawal: stop shuffling trades by source file

Symptom: Loading the trades and withdrawing a week's files wrote and read 630 MB of shuffle data for 0.05 GB of filings.
Evidence: All raw rows were shuffled (232 MB) to be joined with a list of withdrawn files that was still empty, and the trades of all touched months again (75 MB) for a list of 56 file names, because the planner didn't know how long either list was.
Fix: A table that doesn't exist yet is planned as empty, so the join with it goes; the files to withdraw are read back from their stored list, whose size the planner knows. Only a list under Spark's broadcast limit is sent to the trades; a longer one is joined by shuffling, as before.
Effect: at 1 GB of input CPU 602 -> 526 s, shuffle 6.29 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.36 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 185 -> 218 MB; at 6 GB of input CPU 2466 -> 1978 s, shuffle 39.06 -> 19.42 GB, spill 0.00 -> 0.00 GB, read 11.26 -> 8.56 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 268 -> 503 MB; with hot keys, at 1 GB of input CPU 593 -> 542 s, shuffle 6.21 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.35 GB, longest task 8 -> 18 s, peak JVM execution memory of a task 218 -> 185 MB.

@@ -42,7 +42,7 @@ def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).limit(0)  # so the planner knows that it is empty and leaves joins with it out
 
 
 def last_mark(spark: SparkSession, root: str) -> datetime | None:

@@ -65,14 +65,17 @@ def withdraw_files(files: DataFrame, root: str, params: RunParams) -> DataFrame:
     noted = read_if_present(spark, f"{root}/audit/withdrawn_files", "source_file string")
     files = files.select("source_file").distinct().checkpoint()
     files.join(noted, "source_file", "left_anti").checkpoint().write.mode("append").parquet(f"{root}/audit/withdrawn_files")
+    # The size of a stored list is known, so the trades are only shuffled by file if the list is too long to be sent to them.
+    noted = spark.read.schema("source_file string").parquet(f"{root}/audit/withdrawn_files")
+    listed = noted.join(files, "source_file", "left_semi").checkpoint()
 
     trades = spark.read.parquet(f"{root}/silver/trades")
-    faulty = trades.join(files, "source_file", "left_semi")
+    faulty = trades.join(listed, "source_file", "left_semi")
     counts = {r[MONTH]: r["count"] for r in faulty.groupBy(MONTH).count().collect()}
     touched = F.col(MONTH).isin([m for m in counts if m]) | (F.col(MONTH).isNull() if None in counts else F.lit(False))
 
     # All is worked out before the tables that it is read from are replaced.
-    kept = trades.where(touched).join(files, "source_file", "left_anti").select(*TRADE_COLUMNS, "source_file", MONTH).checkpoint()
+    kept = trades.where(touched).join(listed, "source_file", "left_anti").select(*TRADE_COLUMNS, "source_file", MONTH).checkpoint()
     now = _by_month(views.insider_sentiment(views.scope(kept, params))).checkpoint()
     lost = views.scope(faulty.where(touched), params).select(*COMPANY_DAY).distinct()
     before = spark.read.parquet(f"{root}/gold/insider_sentiment").where(touched).join(lost, COMPANY_DAY, "left_semi")

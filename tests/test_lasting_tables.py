@@ -13,6 +13,7 @@ from formwatch.plans.runs import TASKS
 from formwatch.sources import bronze, validation
 from formwatch.sources.schemas import RAW_INSIDER_SCHEMA
 from formwatch.sources.silver import silver_trades
+from test_plans import plan
 
 PARAMS = RunParams(as_of=date(2024, 12, 31))
 
@@ -147,3 +148,25 @@ def test_withdrawn_files_leave_no_trace_and_stay_out(spark, tmp_path):
     assert withdrawal.withdraw_files(files, root, PARAMS).count() == 0
     withdrawal.load_trades(everything, root, PARAMS)
     assert tables(root) == tables(clean) and spark.read.parquet(f"{root}/audit/repairs").count() == 1
+
+
+def test_a_short_list_of_faulty_files_shuffles_no_trades(spark, tmp_path, monkeypatch):
+    frame, planned = type(spark.range(0)), []
+    write, checkpoint = frame.write.fget, frame.checkpoint
+
+    def seen(df):
+        if "shares" in df.columns:
+            planned.append(plan(df))
+        return df
+
+    monkeypatch.setattr(frame, "write", property(lambda df: write(seen(df))))
+    monkeypatch.setattr(frame, "checkpoint", lambda df: checkpoint(seen(df)))
+    of_file = [(*filing(day)[:12], name, filing(day)[13]) for day, name in enumerate(["good.csv", "bad.csv", "bad.csv", None], 1)]
+    everything, root = raw(spark, *of_file), str(tmp_path)
+    withdrawal.load_trades(everything, root, PARAMS)
+    # Named twice, unknown or NULL, a file takes no other trades with it.
+    files = spark.createDataFrame([("bad.csv",), ("bad.csv",), ("unknown.csv",), (None,)], "source_file string")
+    assert rows(withdrawal.withdraw_files(files, root, PARAMS)) == Counter([("ACME", date(2024, 6, 10), 4, "BULLISH", 2, "BULLISH")])
+    withdrawal.load_trades(everything, root, PARAMS)
+    assert Counter(r["source_file"] for r in spark.read.parquet(f"{root}/silver/trades").collect()) == Counter(["good.csv", None])
+    assert len(planned) == 4 and not any("SortMergeJoin" in p or "hashpartitioning(source_file" in p for p in planned)
