@@ -262,7 +262,8 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 # Layer checks -----------------------------------------------------------------------------
 
 def _distinct_keys(df: DataFrame, key: str) -> DataFrame:
-    return df.select(F.col(key).alias("k")).distinct()
+    # Renamed after the grouping: so it equals other groupings by this column, and Spark does it once for all of them.
+    return df.select(key).distinct().withColumnRenamed(key, "k")
 
 
 def orphan_keys(source: DataFrame, derived: DataFrame, source_key: str, derived_key: str | None = None) -> DataFrame:

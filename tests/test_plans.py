@@ -6,7 +6,9 @@ import re
 
 import pytest
 
-from formwatch.plans import jobs
+from formwatch.operators import views
+from formwatch.params import RunParams
+from formwatch.plans import jobs, stages
 
 
 def plan(df) -> str:
@@ -106,3 +108,11 @@ def test_signals_and_prices_meet_in_one_pass(spark, sf0001):
     text = plan(jobs.signal_backtest(spark, sf0001))
     tree = text.split("\n\n")[0]
     assert scans(text) == 2 and "Join" not in tree and tree.count("Window") == 1
+
+
+def test_checks_group_trades_by_company_once(spark, sf0001):
+    trades, params = jobs.trades(spark, sf0001), RunParams()
+    suite = stages.quality_suite(spark, trades, stages.publish_gold_views(spark, trades, params), views.scope(trades, params))
+    assert {r["status"] for r in suite.collect()} == {"PASS"}
+    ran = suite._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert ran.count("FileScan parquet") == 3  # the trades table, its companies, the headline metrics
